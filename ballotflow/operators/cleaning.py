@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotflow.operators.boundary import evaluate_once
 from ballotflow.functions.text import clean_array, clean_text, dedupe_names, header_name, snake
 
 
@@ -20,7 +21,8 @@ def header_names(files: DataFrame, header_col: str = "header") -> DataFrame:
     position order; the first occurrence keeps its name.
     """
     names = dedupe_names(F.transform(F.col(header_col), header_name))
-    return files.withColumn("names", names).withColumn("snake_names", F.transform("names", snake))
+    named = evaluate_once(files, files.columns, names=names)
+    return named.withColumn("snake_names", F.transform("names", snake))
 
 
 def explode_headers(files: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from ballotflow.operators.boundary import evaluate_once
+
 # Executors unpickle this module's Python helpers by value, so workers need
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -197,7 +199,8 @@ def _landing_files(raw: DataFrame) -> DataFrame:
 def profiled_csv_files(raw: DataFrame) -> DataFrame:
     """Every landing CSV with charset, has_nul, decoded text, delimiter and field count."""
     files = with_encoding(_landing_files(raw).where(F.col("extension") == CSV))
-    files = files.withColumn("text", F.when(~F.col("has_nul"), decoded_text(F.col("content"), F.col("charset"))))
+    files = evaluate_once(files, ["path", "modificationTime", "content", "name", "extension", "charset", "has_nul"],
+                          text=F.when(~F.col("has_nul"), decoded_text(F.col("content"), F.col("charset"))))
     return with_delimiter(files)
 
 
@@ -214,36 +217,36 @@ def parsed_csv_files(raw: DataFrame) -> DataFrame:
     record texts after the header).
     """
     files = profiled_csv_files(raw).where((F.octet_length("content") > 0) & ~F.col("has_nul"))
-    recs = split_records(F.col("text"), F.col("delimiter"))
-    files = files.select("path", "name", "modificationTime", "charset", "delimiter", recs.alias("_recs"))
+    keep = ["path", "name", "modificationTime", "charset", "delimiter"]
+    files = evaluate_once(files, keep, _recs=split_records(F.col("text"), F.col("delimiter")))
     header = F.when(F.size("_recs") > 0, split_fields(F.element_at("_recs", 1), F.col("delimiter"))) \
         .otherwise(F.array().cast("array<string>"))
-    return files.select("path", "name", "modificationTime", "charset", "delimiter", header.alias("header"),
-                        F.when(F.size("_recs") > 1, F.slice("_recs", 2, F.size("_recs") - 1))
-                        .otherwise(F.array().cast("array<string>")).alias("records"))
+    records = F.when(F.size("_recs") > 1, F.slice("_recs", 2, F.size("_recs") - 1)) \
+        .otherwise(F.array().cast("array<string>"))
+    return evaluate_once(files, keep, header=header, records=records)
 
 
 def fit_to_header(fields: Column, header: Column) -> Column:
-    """Drop fields beyond the header; missing trailing fields become null."""
-    return F.when(F.size(header) == 0, F.array().cast("array<string>")).otherwise(
-        F.transform(F.sequence(F.lit(1), F.size(header)), lambda i: F.try_element_at(fields, i)))
+    """Drop fields beyond the header; missing trailing fields become null.
+
+    Written without a lambda so that the optimizer never copies an expensive
+    ``fields`` expression into a per-element function.
+    """
+    n = F.size(header)
+    pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(n - F.size(fields), F.lit(0)))
+    return F.concat(F.slice(fields, 1, n), pad)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(files: DataFrame, keep_header: bool = False) -> DataFrame:
     """Data records of parsed files: path, line (from 1), fields aligned with the header."""
-    rec = files.select("path", "header", "delimiter", F.posexplode("records").alias("pos", "record"))
-    fields = split_fields(F.col("record"), F.col("delimiter"))
+    # The outer form keeps Spark from inferring a size(records) > 0 filter and
+    # pushing it below the parse, which would run the whole parse twice.
+    rec = files.select("path", "header", "delimiter", F.posexplode_outer("records").alias("pos", "record"))
+    rec = evaluate_once(rec.where(F.col("pos").isNotNull()), ["path", "header", "pos"],
+                        _f=split_fields(F.col("record"), F.col("delimiter")))
     return rec.select("path", (F.col("pos") + 1).cast("long").alias("line"),
-                      fit_to_header(fields, F.col("header")).alias("fields"))
-
-
-def cells_of(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Explode aligned records into (path, line, position, column_name, value)."""
-    joined = records.join(headers.select("path", "header"), "path")
-    return joined.select("path", "line", F.posexplode("header").alias("p", "column_name"),
-                         "fields").select(
-        "path", "line", (F.col("p") + 1).cast("int").alias("position"), "column_name",
-        F.try_element_at("fields", (F.col("p") + 1)).alias("value"))
+                      fit_to_header(F.col("_f"), F.col("header")).alias("fields"),
+                      *(["header"] if keep_header else []))
 
 
 def read_csv_cells(raw: DataFrame) -> DataFrame:
@@ -252,9 +255,7 @@ def read_csv_cells(raw: DataFrame) -> DataFrame:
     Values are the raw field text, unstripped; a missing trailing field is null.
     """
     files = parsed_csv_files(raw)
-    rec = files.select("path", "header", "delimiter", F.posexplode("records").alias("pos", "record"))
-    fields = fit_to_header(split_fields(F.col("record"), F.col("delimiter")), F.col("header"))
-    rec = rec.select("path", (F.col("pos") + 1).cast("long").alias("line"), "header", fields.alias("fields"))
+    rec = csv_records(files, keep_header=True)
     return rec.select("path", "line", F.posexplode("header").alias("p", "column_name"), "fields").select(
         "path", "line", (F.col("p") + 1).cast("int").alias("position"), "column_name",
         F.col("fields")[F.col("p")].alias("value"))
