@@ -52,6 +52,16 @@ def _jump_until_resolved(nodes: DataFrame) -> DataFrame:
     return nodes
 
 
+def _has_chain(overrides: DataFrame) -> bool:
+    """True when some override reads a key that an earlier override set.
+
+    Checked on the overrides alone, which is far cheaper than resolving.
+    """
+    a = overrides.select(F.col("canonical").alias("_k"), F.col("ordinal").alias("_o"))
+    b = overrides.select(F.col("alias").alias("_k"), F.col("ordinal").alias("_p"))
+    return a.join(b, "_k").where(F.col("_p") < F.col("_o")).limit(1).count() > 0
+
+
 def override_values(index: DataFrame, overrides: DataFrame) -> DataFrame:
     """The id each override sets, applying overrides one by one in ordinal order.
 
@@ -68,7 +78,7 @@ def override_values(index: DataFrame, overrides: DataFrame) -> DataFrame:
     base = reads.join(index, "key", "left").select(
         F.col("ordinal").alias("node"), "parent",
         F.when(F.col("parent").isNull(), F.col("candidat_id")).alias("val"))
-    resolved = _jump_until_resolved(base)
+    resolved = _jump_until_resolved(base) if _has_chain(overrides) else base
     return overrides.join(resolved, overrides["ordinal"] == resolved["node"]).select(
         "ordinal", "alias", F.col("val").alias("candidat_id"))
 

@@ -245,5 +245,9 @@ def presidential_inputs(spark: SparkSession, returns: DataFrame, manifest: DataF
                         index: DataFrame, candidates: DataFrame) -> PresidentialInputs:
     layout = Layout(manifest, returns)
     labels = resolved_label_table(layout, spark, index, candidates)
+    if layout.label_count() <= MAX_BROADCAST_LABELS:
+        # One row per (source, candidate column): bounded by the manifest
+        # headers, so it is resolved once and carried as a local table.
+        labels = spark.createDataFrame(labels.collect(), labels.schema)
     return PresidentialInputs(returns, layout, labels, spark)
 
