@@ -9,8 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table, stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one input table, stored as ``<tables_dir>/<name>.parquet``.
+
+    The landing listing is spread over the cluster by path when its scan has
+    fewer partitions than the session's parallelism (a few large row groups of
+    file contents would otherwise parse in a handful of tasks). A scan that is
+    already split wide enough is left as it is, so large folders add no shuffle.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    if name in SPREAD_TABLES:
+        width = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < width:
+            df = df.repartition(width, "path")
+    return df
+
+
+# Tables whose rows are whole files, parsed one row at a time.
+SPREAD_TABLES = ("raw_files",)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

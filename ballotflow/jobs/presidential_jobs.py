@@ -224,11 +224,11 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = rows.groupBy("entry_id", "source_file").agg(F.count(F.lit(1)).alias("rows"), *missing.values())
 
     def fields(s):
-        items = [F.struct(F.lit(h).alias("column_name"),
-                          (F.col(f"m_{c}") if c in s.physical else F.col("rows")).alias("nulls"))
+        items = [f"named_struct('column_name', {pres.sql_string(h)}, 'nulls', "
+                 f"{pres.sql_ident('m_' + c) if c in s.physical else 'rows'})"
                  for h, c in zip(s.header, s.columns)]
-        return F.array(*items) if items else None
-    per = lay._by_entry(fields)
+        return f"array({', '.join(items)})" if items else None
+    per = F.expr(lay._by_entry(fields))
     out = g.select("source_file", "rows", F.explode(per).alias("f"))
     return out.select("source_file", "f.column_name", "rows", F.col("f.nulls").cast("long").alias("nulls"),
                       (F.col("f.nulls") / F.col("rows")).alias("null_share"))

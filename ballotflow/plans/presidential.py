@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ballotflow.functions.numbers import count_problem
-from ballotflow.functions.text import strip_text, upper_key
+from ballotflow.functions.text import REPLACEMENT_CHAR, UNICODE_WHITESPACE, upper_key
 from ballotflow.operators.keys import assign_ids, span_bucket
 
 # Header fields that are never candidate counts when a source has no count prefix.
@@ -28,6 +28,16 @@ NON_CANDIDATE_FIELDS = (
     "votants_urne", "votants_emarg", "blancs", "nuls", "exprimes", "geo shape", "geo_point_2d",
 )
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ident(name: str) -> str:
+    """A backquoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 # Broadcast the (source, column) label table only up to this many rows.
 MAX_BROADCAST_LABELS = 1_000_000
 
@@ -87,33 +97,34 @@ class Layout:
                              StructField("annee", IntegerType()), StructField("num_tour", IntegerType())])
         return spark.createDataFrame([(s.entry_id, s.file_name, s.year, s.round) for s in self.sources], schema)
 
-    def _by_entry(self, pick) -> Column:
-        expr = None
-        for s in self.sources:
-            value = pick(s)
-            if value is None:
-                continue
-            expr = (F.when(F.col("entry_id") == s.entry_id, value) if expr is None
-                    else expr.when(F.col("entry_id") == s.entry_id, value))
-        return expr
-
-    def _cell(self, column: str | None) -> Column | None:
+    def _by_entry(self, pick) -> str | None:
+        """SQL ``CASE`` over ``entry_id`` of the per-source SQL fragments ``pick`` returns.
+
+        Built as one SQL text so that a wide layout costs one parse, not one
+        call per branch.
+        """
+        branches = [f"WHEN entry_id = {s.entry_id} THEN {frag}" for s in self.sources
+                    if (frag := pick(s)) is not None]
+        return f"CASE {' '.join(branches)} END" if branches else None
+
+    def _cell(self, column: str | None) -> str | None:
         if column is None:
             return None
-        c = F.col(f"`{column}`")
-        return strip_text(c) if column in self.string_columns else c
+        ident = sql_ident(column)
+        if column in self.string_columns:
+            return f"btrim(replace({ident}, {sql_string(REPLACEMENT_CHAR)}, ''), {sql_string(UNICODE_WHITESPACE)})"
+        return ident
 
     def field_value(self, field_name: str, dtype: str | None = None) -> Column:
         """The value of a header field in each row's own source (null where absent)."""
-        expr = self._by_entry(lambda s: self._cell(s.column_of(field_name)))
-        if expr is None:
-            expr = F.lit(None)
+        sql = self._by_entry(lambda s: self._cell(s.column_of(field_name)))
+        expr = F.expr(sql) if sql else F.lit(None)
         return expr.cast(dtype) if dtype else expr
 
     def station(self) -> Column:
         """The entry's station field, stripped and rid of U+FFFD."""
-        expr = self._by_entry(lambda s: self._cell(s.column_of(s.station_column)) if s.station_column else None)
-        return (F.lit(None) if expr is None else expr).cast("string")
+        sql = self._by_entry(lambda s: self._cell(s.column_of(s.station_column)) if s.station_column else None)
+        return (F.expr(sql) if sql else F.lit(None)).cast("string")
 
     def member_columns(self) -> list[str]:
         """Every returns column that some source declares."""
@@ -126,20 +137,19 @@ class Layout:
 
     def cleaned_member(self, column: str) -> Column:
         """A returns column, cleaned if text, and null on rows of sources that do not declare it."""
-        expr = self._by_entry(lambda s: self._cell(column) if column in s.columns else None)
-        return F.lit(None).cast("string") if expr is None else expr
+        sql = self._by_entry(lambda s: self._cell(column) if column in s.columns else None)
+        return F.lit(None).cast("string") if sql is None else F.expr(sql)
 
     def candidate_cells(self) -> Column:
         """Array of (position, column_name, nb_voix) for the row's candidate columns."""
         def cells(s: Source):
-            items = [F.struct(F.lit(pos).alias("position"), F.lit(h).alias("column_name"),
-                              (F.col(f"`{c}`").try_cast("double") if c else F.lit(None).cast("double"))
-                              .alias("nb_voix"))
+            items = [f"named_struct('position', {pos}, 'column_name', {sql_string(h)}, 'nb_voix', "
+                     f"{f'try_cast({sql_ident(c)} AS DOUBLE)' if c else 'CAST(NULL AS DOUBLE)'})"
                      for pos, h, _, c in s.candidate_fields()]
-            return F.array(*items) if items else None
-        expr = self._by_entry(cells)
+            return f"array({', '.join(items)})" if items else None
+        sql = self._by_entry(cells)
         empty = F.array().cast("array<struct<position:int,column_name:string,nb_voix:double>>")
-        return empty if expr is None else F.coalesce(expr, empty)
+        return empty if sql is None else F.coalesce(F.expr(sql), empty)
 
     def label_count(self) -> int:
         """Number of (source, candidate column) pairs: the size of the label table."""
