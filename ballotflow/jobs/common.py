@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotflow.operators.lineage import checkpoint_root
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table, stored as ``<tables_dir>/<name>.parquet``.
@@ -28,18 +30,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 SPREAD_TABLES = ("raw_files",)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs that write intermediate or published tables put them below it, so a
-    cluster's executors all see them. Raises when the session names none.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root
-
-
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")

@@ -104,10 +104,10 @@ def turnout_by_constituency(spark: SparkSession, tables_dir: str) -> DataFrame:
                     safe_ratio("_v2", "_i2").alias("turnout"))
 
 
-def _line_candidate_votes(p: pres.PresidentialInputs, extra: dict | None = None) -> DataFrame:
+def _line_candidate_votes(p: pres.PresidentialInputs, **extra) -> DataFrame:
     """Loaded votes summed per (line, candidate), partitioned by line for later per-line work."""
-    cells = p.loaded_cells()
-    keep = ["entry_id", "source_file", "annee", "num_tour", "line_no", "station"] + list((extra or {}).keys())
+    cells = p.loaded_cells(**extra)
+    keep = ["entry_id", "source_file", "annee", "num_tour", "line_no", "station", *extra.keys()]
     cells = cells.repartition("source_file", "line_no")
     return cells.groupBy(*keep, "candidat_id").agg(F.sum("nb_voix").alias("votes"))
 
@@ -127,9 +127,7 @@ def station_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def constituency_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates ranked by votes within each source and constituency; ties share a rank."""
     p = presidential(spark, tables_dir)
-    circ = p.layout.field_value("circonscription", "string")
-    kept = p.kept().withColumn("circonscription", circ).select("entry_id", "line_no", "circonscription")
-    cells = p.loaded_cells().join(kept, ["entry_id", "line_no"])
+    cells = p.loaded_cells(circonscription=p.layout.field_value("circonscription", "string"))
     g = cells.groupBy("source_file", "circonscription", "candidat_id").agg(F.sum("nb_voix").alias("votes"))
     grp = Window.partitionBy("source_file", "circonscription")
     total = F.sum("votes").over(grp)
@@ -140,11 +138,8 @@ def constituency_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _line_shares(p: pres.PresidentialInputs) -> DataFrame:
     """Share of valid votes per (line, candidate) on loaded lines with a usable count."""
-    lay = p.layout
-    kept = p.kept().select("entry_id", "line_no", lay.field_value("exprimes", "double").alias("exprimes"))
-    votes = _line_candidate_votes(p)
-    shares = votes.join(kept, ["entry_id", "line_no"])
-    return shares.where(F.col("votes").isNotNull() & F.col("exprimes").isNotNull() & (F.col("exprimes") != 0)) \
+    votes = _line_candidate_votes(p, exprimes=p.layout.field_value("exprimes", "double"))
+    return votes.where(F.col("votes").isNotNull() & F.col("exprimes").isNotNull() & (F.col("exprimes") != 0)) \
         .withColumn("share", F.col("votes") / F.col("exprimes"))
 
 

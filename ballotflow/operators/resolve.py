@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotflow.functions.text import full_name_key, snake, upper_key
+from ballotflow.operators.lineage import cut_lineage
 
 # Pointer-jumping rounds after which lineage is cut with a checkpoint.
 CHECKPOINT_EVERY = 3
@@ -48,7 +49,7 @@ def _jump_until_resolved(nodes: DataFrame) -> DataFrame:
              .when(F.col("_pp").isNull(), F.col("_pv")).alias("val"))
         rounds += 1
         if rounds % CHECKPOINT_EVERY == 0:
-            nodes = nodes.checkpoint()
+            nodes = cut_lineage(nodes)
     return nodes
 
 
@@ -135,7 +136,7 @@ def alias_chain_closure(roster: DataFrame, overrides: DataFrame) -> DataFrame:
             F.when(F.col("parent").isNull(), F.col("hops")).otherwise(F.col("hops") + F.col("_ph")).alias("hops"))
         rounds += 1
         if rounds % CHECKPOINT_EVERY == 0:
-            nodes = nodes.checkpoint()
+            nodes = cut_lineage(nodes)
     cyclic = nodes.where(F.col("parent").isNotNull()).select("node")
     cycle_hops = _cycle_walk_hops(cyclic, effective)
     out = nodes.join(keys.select(F.col("key").alias("node")), "node", "left_semi")
@@ -167,5 +168,5 @@ def _cycle_walk_hops(starts: DataFrame, effective: DataFrame) -> DataFrame:
             (F.col("done") | revisit | F.col("_to").isNull()).alias("done"))
         rounds += 1
         if rounds % CHECKPOINT_EVERY == 0:
-            walk = walk.checkpoint()
+            walk = cut_lineage(walk)
     return walk.select("node", F.col("n").alias("cycle_hops"))

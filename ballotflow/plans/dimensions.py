@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotflow.functions.text import clean_text
+from ballotflow.operators.columns import clean_string_columns, distinct_first_seen
 from ballotflow.operators.keys import assign_ids, span_bucket
 from ballotflow.operators import resolve
 
 
 def clean_taxonomy(taxonomy: DataFrame) -> DataFrame:
     """Taxonomy with every text column cleaned (U+FFFD, white space, missing tokens)."""
-    text_cols = [f.name for f in taxonomy.schema.fields if f.dataType.simpleString() == "string"]
-    return taxonomy.withColumns({c: clean_text(c) for c in text_cols})
+    return clean_string_columns(taxonomy)
 
 
 def party_dimension(taxonomy: DataFrame) -> DataFrame:
@@ -23,8 +22,8 @@ def party_dimension(taxonomy: DataFrame) -> DataFrame:
     two blocs gives two rows.
     """
     t = clean_taxonomy(taxonomy).where(F.col("signification").isNotNull() & F.col("bloc").isNotNull())
-    pairs = t.groupBy(F.col("signification").alias("nom_parti"), F.col("bloc").alias("bord")).agg(
-        F.min("line_no").alias("_first"))
+    pairs = distinct_first_seen(t.withColumnsRenamed({"signification": "nom_parti", "bloc": "bord"}),
+                                ["nom_parti", "bord"], "line_no", "_first")
     ids = assign_ids(pairs, ["_first"], [span_bucket("_first")])
     return ids.select("id", "nom_parti", "bord")
 

@@ -199,18 +199,27 @@ def _label_join(cells: DataFrame, table: DataFrame, rows: int) -> DataFrame:
     return cells.join(small, ["entry_id", "position"], "left")
 
 
-def unpivot_cells(rows: DataFrame, layout: Layout, labels: DataFrame, station: bool = True) -> DataFrame:
-    """One row per (row, candidate column) of its source, nulls kept, with its label and id."""
+def unpivot_cells(rows: DataFrame, layout: Layout, labels: DataFrame, station: bool = True,
+                  extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per (row, candidate column) of its source, nulls kept, with its label and id.
+
+    ``extra`` carries further row-level values (for example the valid votes)
+    onto every cell, so later steps need no join back to the rows.
+    """
     cols = ["entry_id", "source_file", "annee", "num_tour", "line_no"]
-    base = rows.select(*cols, *( [layout.station().alias("station")] if station else []),
+    extra = dict(extra or {})
+    if station:
+        extra = {"station": layout.station(), **extra}
+    base = rows.select(*cols, *[e.alias(n) for n, e in extra.items()],
                        F.explode(layout.candidate_cells()).alias("cell"))
-    base = base.select(*cols, *(["station"] if station else []), "cell.position", "cell.column_name", "cell.nb_voix")
+    base = base.select(*cols, *extra.keys(), "cell.position", "cell.column_name", "cell.nb_voix")
     return _label_join(base, labels, layout.label_count())
 
 
-def fact_cells(kept: DataFrame, layout: Layout, labels: DataFrame) -> DataFrame:
+def fact_cells(kept: DataFrame, layout: Layout, labels: DataFrame,
+               extra: dict[str, Column] | None = None) -> DataFrame:
     """Resolved cells of kept rows, with ``problem`` set for counts that cannot load."""
-    cells = unpivot_cells(kept, layout, labels).where(F.col("candidat_id").isNotNull())
+    cells = unpivot_cells(kept, layout, labels, extra=extra).where(F.col("candidat_id").isNotNull())
     return cells.withColumn("problem", count_problem("nb_voix"))
 
 
@@ -246,9 +255,12 @@ class PresidentialInputs:
     def tagged(self) -> DataFrame:
         return with_entries(self.returns, self.layout, self.spark)
 
-    def loaded_cells(self) -> DataFrame:
-        """Resolved cells that load as facts: repeated rows once, rejected counts out."""
-        return fact_cells(self.kept(), self.layout, self.labels).where(F.col("problem").isNull())
+    def loaded_cells(self, **extra: Column) -> DataFrame:
+        """Resolved cells that load as facts: repeated rows once, rejected counts out.
+
+        Keyword arguments name row-level values to carry onto each cell.
+        """
+        return fact_cells(self.kept(), self.layout, self.labels, extra).where(F.col("problem").isNull())
 
 
 def presidential_inputs(spark: SparkSession, returns: DataFrame, manifest: DataFrame,
