@@ -136,6 +136,7 @@ def _stem(path):
 def clean_batch_writer(spark: SparkSession, out: str):
     """foreachBatch function cleaning each batch's files and keeping a status snapshot."""
     status_root, files_dir = os.path.join(out, "status"), os.path.join(out, "files")
+    withdrawn_root = os.path.join(out, "withdrawn")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prev = None
@@ -163,6 +164,11 @@ def clean_batch_writer(spark: SparkSession, out: str):
               for c, t in (("columns", "int"), ("rows_read", "long"), ("rows_written", "long"))])
         snapshot.write.mode("overwrite").parquet(_batch_path(status_root, batch_id))
         fresh = spark.read.parquet(_batch_path(status_root, batch_id))
+        if prev is not None:
+            # Outputs written by earlier batches whose file now clashes: listed, not deleted.
+            withdrawn = prev.where(F.col("status") == "ok").select("path", "out_name").join(
+                fresh.where(F.col("status") == "clash").select("path"), "path")
+            withdrawn.write.mode("overwrite").parquet(_batch_path(withdrawn_root, batch_id))
         ok_new = fresh.join(new.select("path"), "path", "left_semi")
         folder.write_clean_files(folder.clean_lines(land, ok_new), files_dir)
 

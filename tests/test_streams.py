@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ballotflow.jobs import municipal_jobs
 from ballotflow.streaming import jobs as streams
 
@@ -35,3 +37,32 @@ def test_municipal_stream_in_batches_with_restart(spark, small, scratch):
     assert sorted(ids) == list(range(1, len(ids) + 1))
     batch = municipal_jobs.municipal_results(spark, small).drop("id")
     assert Counter(map(tuple, got.drop("id").collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_clean_stream_in_batches_equals_folder_cleaning(spark, small, scratch):
+    from ballotflow.jobs import warehouse_jobs
+
+    arriving = os.path.join(scratch, "landing", "raw_files.parquet")
+    raw = spark.read.parquet(f"{small}/raw_files.parquet")
+    # The .csv and .xlsx files of a clashing stem arrive in different batches,
+    # so the second arrival changes the first file's status.
+    first = raw.where(F.col("path").endswith(".csv"))
+    rest = raw.where(~F.col("path").endswith(".csv"))
+    out = os.path.join(scratch, "clean-out")
+    checkpoint = os.path.join(out, "checkpoint")
+
+    def run():
+        stream = streams.stream_table(spark, os.path.dirname(arriving), "raw_files", files_per_batch=1)
+        q = stream.writeStream.foreachBatch(streams.clean_batch_writer(spark, out)) \
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+
+    first.write.mode("append").parquet(arriving)
+    run()
+    rest.write.mode("append").parquet(arriving)
+    run()
+    snaps = spark.read.parquet(os.path.join(out, "status"))
+    last = snaps.agg(F.max("batch")).first()[0]
+    got = snaps.where(F.col("batch") == last).drop("batch")
+    want = warehouse_jobs.clean_folder_to(spark, small, os.path.join(scratch, "batch-out"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
