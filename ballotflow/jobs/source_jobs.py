@@ -19,6 +19,25 @@ from ballotflow.plans import presidential as pres
 log = logging.getLogger(__name__)
 
 
+# Reference SQL (DuckDB) for the manifest status, with the landing root written out.
+READ_MANIFEST_SQL = f"""
+SELECT m.entry_id, m.election, m.year, m."round", m.file_name,
+       CASE WHEN r.path IS NULL THEN 'missing' ELSE 'found' END AS status
+FROM file_manifest m LEFT JOIN raw_files r ON r.path = '{mun.LANDING_ROOT}' || m.file_name
+WHERE m.election = 'municipal'
+UNION ALL
+SELECT m.entry_id, m.election, m.year, m."round", m.file_name,
+       CASE WHEN m.file_name IN (SELECT source_file FROM presidential_returns) THEN 'found' ELSE 'missing' END
+FROM file_manifest m WHERE m.election = 'presidential'
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, substr(path, {len(mun.LANDING_ROOT) + 1}), 'undeclared'
+FROM raw_files
+WHERE starts_with(path, '{mun.LANDING_ROOT}') AND ends_with(path, '.csv')
+  AND NOT starts_with(path, '{mun.LANDING_ROOT}divers/')
+  AND path NOT IN (SELECT '{mun.LANDING_ROOT}' || file_name FROM file_manifest WHERE election = 'municipal')
+"""
+
+
 def manifest_status(manifest: DataFrame, raw: DataFrame, returns: DataFrame,
                     root: str = mun.LANDING_ROOT) -> DataFrame:
     """Status of every manifest entry ('found' or 'missing'), plus undeclared municipal CSVs."""

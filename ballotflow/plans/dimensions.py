@@ -5,11 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotflow.functions.text import MISSING_TOKENS, UNICODE_WHITESPACE
 from ballotflow.operators.columns import clean_string_columns, distinct_first_seen
 from ballotflow.operators.keys import assign_ids, span_bucket
 from ballotflow.operators import resolve
 
 
+def _clean_sql(col: str) -> str:
+    """DuckDB text cleaning: U+FFFD removed, Unicode white space stripped, missing tokens null."""
+    s = f"trim(replace({col}, '\ufffd', ''), '{UNICODE_WHITESPACE}')"
+    tokens = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {s} IN ({tokens}) THEN NULL ELSE {s} END"
+
+
+# Reference SQL (DuckDB) for the party dimension: distinct cleaned pairs numbered by first line.
+PARTY_DIMENSION_SQL = f"""
+WITH t AS (SELECT line_no, {_clean_sql('signification')} AS nom_parti, {_clean_sql('bloc')} AS bord
+           FROM party_taxonomy),
+p AS (SELECT nom_parti, bord, min(line_no) AS first_line FROM t
+      WHERE nom_parti IS NOT NULL AND bord IS NOT NULL GROUP BY nom_parti, bord)
+SELECT CAST(row_number() OVER (ORDER BY first_line) AS BIGINT) AS id, nom_parti, bord FROM p
+"""
+
+# Reference SQL (DuckDB) for party names listed under two or more blocs.
+PARTY_BLOC_CONFLICTS_SQL = f"""
+WITH t AS (SELECT line_no, {_clean_sql('signification')} AS signification, {_clean_sql('bloc')} AS bloc
+           FROM party_taxonomy WHERE {_clean_sql('signification')} IS NOT NULL)
+SELECT signification, list_sort(list_distinct(list(bloc) FILTER (WHERE bloc IS NOT NULL))) AS blocs,
+       min(line_no) AS first_line
+FROM t GROUP BY signification HAVING count(DISTINCT bloc) >= 2
+"""
+
+# Reference SQL (DuckDB) for the candidate dimension: roster order, greatest party id by exact name.
+CANDIDATE_DIMENSION_SQL = f"""
+WITH parties AS ({PARTY_DIMENSION_SQL}),
+by_name AS (SELECT nom_parti, max(id) AS pid FROM parties GROUP BY nom_parti)
+SELECT CAST(row_number() OVER (ORDER BY ordinal) AS BIGINT) AS id, last_name AS nom, first_name AS prenom,
+       b.pid AS parti_politique_id, CAST(NULL AS DOUBLE) AS popularite
+FROM candidate_roster r LEFT JOIN by_name b ON b.nom_parti = r.party
+"""
+
+
 def clean_taxonomy(taxonomy: DataFrame) -> DataFrame:
     """Taxonomy with every text column cleaned (U+FFFD, white space, missing tokens)."""
     return clean_string_columns(taxonomy)

@@ -53,6 +53,16 @@ def extension_of(name: Column) -> Column:
             .when(name.endswith(".xls"), F.lit(XLS)))
 
 
+# Reference SQL (DuckDB) for the catalogue: case-sensitive suffixes, byte length of the content.
+CATALOG_FILES_SQL = """
+SELECT path, name,
+       CASE WHEN name LIKE '%.csv' THEN 'csv' WHEN name LIKE '%.xlsx' THEN 'xlsx' ELSE 'xls' END AS extension,
+       CAST(octet_length(content) AS BIGINT) AS length
+FROM (SELECT path, content, regexp_extract(path, '[^/]*$') AS name FROM raw_files)
+WHERE name LIKE '%.csv' OR name LIKE '%.xlsx' OR name LIKE '%.xls'
+"""
+
+
 def catalog_files(raw: DataFrame) -> DataFrame:
     """Files the cleaner handles: ``.csv``, ``.xlsx`` and ``.xls``, case-sensitive.
 
