@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ballotflow.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ballotflow.functions.text import MISSING_TOKENS, clean_text, strip_unicode
 from ballotflow.jobs.common import read_table
-from ballotflow.operators.cleaning import explode_headers, header_names
+from ballotflow.operators.cleaning import clean_records, explode_headers, header_names, is_empty_line
 from ballotflow.plans.landing import kept_records, parse_csv, parse_landing
 from ballotflow.sources import landing as src
 from ballotflow.sources import workbooks
@@ -83,12 +83,11 @@ def clean_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_empty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed landing CSV: data lines and lines whose cleaned values are all null."""
     land = parse_csv(read_table(spark, tables_dir, "raw_files"))
-    from ballotflow.operators.cleaning import clean_records, is_empty_line
-
-    empties = clean_records(land.records).where(is_empty_line()).groupBy("path").agg(
-        F.count(F.lit(1)).alias("empty_lines"))
-    return land.files.join(empties, "path", "left").select(
-        "path", "lines", F.coalesce("empty_lines", F.lit(0)).cast("long").alias("empty_lines"))
+    counts = clean_records(land.records).groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(is_empty_line(), 1)).alias("empty_lines"))
+    return land.files.join(counts, "path", "left").select(
+        "path", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("empty_lines", F.lit(0)).cast("long").alias("empty_lines"))
 
 
 def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

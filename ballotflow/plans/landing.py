@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotflow.operators.cleaning import clean_records, dedup_rows, header_names, is_empty_line
-from ballotflow.sources.landing import csv_records, fit_to_header, parsed_csv_files
+from ballotflow.sources.landing import csv_records, fit_to_header, parsed_csv_files, record_rows
 from ballotflow.sources.workbooks import workbook_rows, xlsx_files
 
 
@@ -28,23 +28,24 @@ class Landing:
 
 
 def parse_csv(raw: DataFrame) -> Landing:
-    """Parse every readable landing CSV into a header row and aligned records."""
-    files = parsed_csv_files(raw)
-    records = csv_records(files)
-    files = files.select("path", "name", F.lit("csv").alias("kind"), "charset", "delimiter", "header",
-                         F.size("records").cast("long").alias("lines"))
-    return Landing(files, records)
+    """Parse every readable landing CSV into a header row and aligned records.
+
+    The header comes from a parse of the first record only, so plans that
+    need headers and records do not cut every file's records twice.
+    """
+    files = parsed_csv_files(raw).select("path", "name", F.lit("csv").alias("kind"), "charset", "delimiter",
+                                         "header")
+    return Landing(files, csv_records(record_rows(raw)))
 
 
 def parse_workbooks(raw: DataFrame) -> Landing:
     """Parse every readable landing ``.xlsx`` (first sheet, first row as header)."""
     rows = workbook_rows(xlsx_files(raw)).where(F.col("error").isNull())
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    files = rows.groupBy("path").agg(F.first(header).alias("header"),
-                                     F.count(F.col("values")).alias("lines"))
+    files = rows.groupBy("path").agg(F.first(header).alias("header"))
     files = files.select("path", F.substring_index("path", "/", -1).alias("name"), F.lit("xlsx").alias("kind"),
                          F.lit(None).cast("string").alias("charset"), F.lit(None).cast("string").alias("delimiter"),
-                         "header", "lines")
+                         "header")
     records = rows.where(F.col("values").isNotNull()).select(
         "path", F.col("row").alias("line"), fit_to_header(F.col("values"), header).alias("fields"))
     return Landing(files, records)

@@ -219,21 +219,38 @@ def profile_delimiters(raw: DataFrame) -> DataFrame:
     return profiled_csv_files(raw).select("path", "delimiter", "fields")
 
 
+def first_record(text: Column, delim: Column) -> Column:
+    """The first record of a CSV text (the header), skipping leading empty lines."""
+    return _by_delimiter(delim, lambda d: F.regexp_extract(text, f"^[\\r\\n]*+({_record(d)})", 1))
+
+
+def _readable(raw: DataFrame) -> DataFrame:
+    return profiled_csv_files(raw).where((F.octet_length("content") > 0) & ~F.col("has_nul"))
+
+
+_KEEP = ["path", "name", "modificationTime", "charset", "delimiter"]
+
+
 def parsed_csv_files(raw: DataFrame) -> DataFrame:
-    """One row per parseable CSV file: its header fields and raw data records.
+    """One row per parseable CSV file with its header fields (array of unquoted fields).
 
-    Parseable means non-empty and without a NUL byte. Columns: path, charset,
-    delimiter, header (array of unquoted header fields), records (array of
-    record texts after the header).
+    Parseable means non-empty and without a NUL byte. Only the header record
+    is cut here; the data records come from :func:`csv_records`.
     """
-    files = profiled_csv_files(raw).where((F.octet_length("content") > 0) & ~F.col("has_nul"))
-    keep = ["path", "name", "modificationTime", "charset", "delimiter"]
-    files = evaluate_once(files, keep, _recs=split_records(F.col("text"), F.col("delimiter")))
+    files = evaluate_once(_readable(raw), _KEEP, _first=first_record(F.col("text"), F.col("delimiter")))
+    header = F.when(F.col("_first") != "", split_fields(F.col("_first"), F.col("delimiter"))) \
+        .otherwise(F.array().cast("array<string>"))
+    return evaluate_once(files, _KEEP, header=header)
+
+
+def record_rows(raw: DataFrame) -> DataFrame:
+    """One row per parseable CSV file with its header and raw data record texts."""
+    files = evaluate_once(_readable(raw), _KEEP, _recs=split_records(F.col("text"), F.col("delimiter")))
     header = F.when(F.size("_recs") > 0, split_fields(F.element_at("_recs", 1), F.col("delimiter"))) \
         .otherwise(F.array().cast("array<string>"))
     records = F.when(F.size("_recs") > 1, F.slice("_recs", 2, F.size("_recs") - 1)) \
         .otherwise(F.array().cast("array<string>"))
-    return evaluate_once(files, keep, header=header, records=records)
+    return evaluate_once(files, _KEEP, header=header, records=records)
 
 
 def fit_to_header(fields: Column, header: Column) -> Column:
@@ -248,7 +265,7 @@ def fit_to_header(fields: Column, header: Column) -> Column:
 
 
 def csv_records(files: DataFrame, keep_header: bool = False) -> DataFrame:
-    """Data records of parsed files: path, line (from 1), fields aligned with the header."""
+    """Data records of :func:`record_rows`: path, line (from 1), fields aligned with the header."""
     # The outer form keeps Spark from inferring a size(records) > 0 filter and
     # pushing it below the parse, which would run the whole parse twice.
     rec = files.select("path", "header", "delimiter", F.posexplode_outer("records").alias("pos", "record"))
@@ -264,8 +281,7 @@ def read_csv_cells(raw: DataFrame) -> DataFrame:
 
     Values are the raw field text, unstripped; a missing trailing field is null.
     """
-    files = parsed_csv_files(raw)
-    rec = csv_records(files, keep_header=True)
+    rec = csv_records(record_rows(raw), keep_header=True)
     return rec.select("path", "line", F.posexplode("header").alias("p", "column_name"), "fields").select(
         "path", "line", (F.col("p") + 1).cast("int").alias("position"), "column_name",
         F.col("fields")[F.col("p")].alias("value"))
