@@ -39,6 +39,12 @@ def municipal_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mun.number_municipal(mun.slate_facts(m, resolved_keys(spark, tables_dir)))
 
 
+def municipal_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The municipal fact rows without their ids (for totals)."""
+    m = municipal(spark, tables_dir)
+    return mun.municipal_fact_rows(mun.slate_facts(m, resolved_keys(spark, tables_dir)))
+
+
 def rejected_municipal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved slate cells whose count is fractional or not a number."""
     m = municipal(spark, tables_dir)

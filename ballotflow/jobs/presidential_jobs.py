@@ -269,9 +269,15 @@ def vote_totals(facts: DataFrame) -> DataFrame:
                     safe_ratio(F.col("votes"), total).alias("share"))
 
 
+def presidential_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The presidential fact rows without their ids (for totals)."""
+    p = presidential(spark, tables_dir)
+    return pres.fact_rows(pres.fact_cells(p.kept(), p.layout, p.labels))
+
+
 def candidate_vote_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total presidential votes per year, round and candidate, with shares."""
-    return vote_totals(presidential_results(spark, tables_dir))
+    return vote_totals(presidential_fact_rows(spark, tables_dir))
 
 
 def presidential_candidate_columns(p: pres.PresidentialInputs) -> DataFrame:

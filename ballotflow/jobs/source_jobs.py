@@ -146,8 +146,8 @@ def audit_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates that receive no fact row in either result table."""
     cands = _candidates(spark, tables_dir)
-    used = (pj.presidential_results(spark, tables_dir).select("candidat_id")
-            .unionByName(mj.municipal_results(spark, tables_dir).select("candidat_id")).distinct())
+    used = (pj.presidential_fact_rows(spark, tables_dir).select("candidat_id")
+            .unionByName(mj.municipal_fact_rows(spark, tables_dir).select("candidat_id")).distinct())
     return cands.join(used, cands["id"] == used["candidat_id"], "left_anti").select(
         "id", "nom", "prenom", "parti_politique_id")
 
@@ -176,9 +176,9 @@ def bloc_shares(votes: DataFrame, blocs: DataFrame) -> DataFrame:
 
 def bloc_vote_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes and share per political bloc for every election and round."""
-    pv = pj.presidential_results(spark, tables_dir).select(
+    pv = pj.presidential_fact_rows(spark, tables_dir).select(
         F.lit("presidential").alias("election"), "annee", "num_tour", "candidat_id", "nb_voix")
-    mv = mj.municipal_results(spark, tables_dir).select(
+    mv = mj.municipal_fact_rows(spark, tables_dir).select(
         F.lit("municipal").alias("election"), "annee", "num_tour", "candidat_id", "nb_voix")
     return bloc_shares(pv.unionByName(mv), candidate_blocs(spark, tables_dir))
 

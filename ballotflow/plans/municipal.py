@@ -113,6 +113,13 @@ def slate_facts(m: MunicipalInputs, resolved: DataFrame) -> DataFrame:
                         "prenom", count_value(value).alias("nb_voix"), count_problem_text(value).alias("problem"))
 
 
+def municipal_fact_rows(cells: DataFrame) -> DataFrame:
+    """Loadable slate facts without ids, for totals that do not need the numbering."""
+    return cells.where(F.col("problem").isNull()).select(
+        "nom", "prenom", F.col("nb_voix").cast("int").alias("nb_voix"), F.col("round").cast("int").alias("num_tour"),
+        F.col("year").cast("int").alias("annee"), F.col("candidat_id").cast("long"))
+
+
 def number_municipal(cells: DataFrame, start: int = 1) -> DataFrame:
     """Loadable slate cells numbered by entry_id, allow-list position, line."""
     ok = cells.where(F.col("problem").isNull())

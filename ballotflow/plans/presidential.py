@@ -223,6 +223,13 @@ def fact_cells(kept: DataFrame, layout: Layout, labels: DataFrame,
     return cells.withColumn("problem", count_problem("nb_voix"))
 
 
+def fact_rows(cells: DataFrame) -> DataFrame:
+    """Loadable fact rows without ids, for totals that do not need the numbering."""
+    return cells.where(F.col("problem").isNull()).select(
+        "nom", "prenom", F.col("nb_voix").cast("int").alias("nb_voix"), F.col("num_tour").cast("int"),
+        F.col("annee").cast("int"), F.col("candidat_id").cast("long"))
+
+
 def number_facts(cells: DataFrame) -> DataFrame:
     """Fact rows numbered 1..n by entry_id, column position, line_no."""
     ok = cells.where(F.col("problem").isNull())

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the landing reader, cleaning, dimensions and facts.
+"""Plain-Python versions of the landing reader, cleaning, dimensions and facts, written by hand.
 
 They follow the written rules one row at a time, with no Spark and no
 shared code, so the distributed jobs can be checked against them on small

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ballotflow.plans.landing import kept_records, parse_csv
 from ballotflow.sources import landing as src
-from reference_impl import charset, decode, delimiter, parse_folder, records
+from by_hand import charset, decode, delimiter, parse_folder, records
 
 RAW_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 WHEN = datetime.datetime(2020, 3, 20)
@@ -74,7 +74,7 @@ def test_empty_and_repeated_lines(spark):
     assert sorted((r.line, r.copies, tuple(r.values)) for r in kept) == [(1, 2, ("1", "x")), (5, 1, ("2", "y"))]
 
 
-def test_whole_folder_matches_reference(spark, small):
+def test_whole_folder_matches_hand_parser(spark, small):
     raw = spark.read.parquet(f"{small}/raw_files.parquet")
     ref = parse_folder(small)
     cells = src.read_csv_cells(raw)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from ballotflow.jobs import dimension_jobs, municipal_jobs, presidential_jobs
-from reference_impl import alias_index, municipal_facts, parties, presidential_facts
+from by_hand import alias_index, municipal_facts, parties, presidential_facts
 
 
 def test_party_dimension(spark, small):

@@ -5,7 +5,7 @@ from collections import defaultdict
 import duckdb
 
 from ballotflow.jobs import indicator_jobs, presidential_jobs
-from reference_impl import WS, nn, table
+from by_hand import WS, nn, table
 
 
 def _strip(v):

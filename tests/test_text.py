@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ballotflow.functions.numbers import count_problem
 from ballotflow.functions.text import UNICODE_WHITESPACE, clean_text, dedupe_names, header_name
-from reference_impl import clean
+from by_hand import clean
 
 
 def _one(spark, expr, rows, schema="v string"):
@@ -22,7 +22,7 @@ def test_clean_text_strips_unicode_space_and_tokens(spark):
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list(UNICODE_WHITESPACE[:6]) + list("aé-N/A� ")),
                         max_size=8), min_size=1, max_size=12))
-def test_clean_text_matches_reference_and_is_idempotent(spark, values):
+def test_clean_text_matches_rules_and_is_idempotent(spark, values):
     rows = [(v,) for v in values]
     once = _one(spark, clean_text("v"), rows)
     assert once == [clean(v) for v in values]
