@@ -166,7 +166,10 @@ class Layout:
 def with_entries(returns: DataFrame, layout: Layout, spark: SparkSession) -> DataFrame:
     """Returns rows tagged with their entry (entry_id, annee, num_tour); undeclared files drop out."""
     entries = layout.entries(spark)
-    return returns.join(F.broadcast(entries), "source_file")
+    # The declared file names are metadata: as an IN filter they reach the scan,
+    # so row groups of undeclared sources are skipped before the join.
+    files = sorted({s.file_name for s in layout.sources})
+    return returns.where(F.col("source_file").isin(files)).join(F.broadcast(entries), "source_file")
 
 
 def kept_rows(returns: DataFrame, layout: Layout, spark: SparkSession) -> DataFrame:
