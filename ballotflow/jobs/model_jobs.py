@@ -36,20 +36,13 @@ def transfer_matrix(xtx: dict, xty: dict, from_ids: list[int], to_ids: list[int]
     return np.divide(t, sums, out=np.zeros_like(t), where=sums > 0)
 
 
-def vote_transfer_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per presidential year, the estimated share of each round-1 candidate's voters
-    that went to each round-2 candidate.
+def estimate_transfers(r1: DataFrame, r2: DataFrame) -> list[tuple]:
+    """Transfer shares per year from round-1 (annee, station, i, x) and round-2 (annee, station, j, y) shares.
 
-    Model: on every station present in both rounds, the round-2 share of
-    candidate j is sum_i (round-1 share of i) * T[i, j]. T is solved by least
-    squares from the normal equations; its inputs are sums over stations.
+    Only stations present in both rounds count. The normal equations are sums
+    over stations computed by Spark (one row per candidate pair per year reaches
+    the driver); the small solve runs on the driver.
     """
-    p = pj.presidential(spark, tables_dir)
-    s = station_round_shares(p).persist()
-    r1 = s.where(F.col("num_tour") == 1).select("annee", "station", F.col("candidat_id").alias("i"),
-                                                 F.col("share").alias("x"))
-    r2 = s.where(F.col("num_tour") == 2).select("annee", "station", F.col("candidat_id").alias("j"),
-                                                 F.col("share").alias("y"))
     both = r1.select("annee", "station").distinct().join(r2.select("annee", "station").distinct(),
                                                          ["annee", "station"])
     r1 = r1.join(both, ["annee", "station"], "left_semi")
@@ -70,6 +63,24 @@ def vote_transfer_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
         t = transfer_matrix(a, b, from_ids, to_ids)
         rows += [(int(year), int(i), int(j), float(t[x, y]), int(counts[year]))
                  for x, i in enumerate(from_ids) for y, j in enumerate(to_ids)]
+    return rows
+
+
+def vote_transfer_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per presidential year, the estimated share of each round-1 candidate's voters
+    that went to each round-2 candidate.
+
+    Model: on every station present in both rounds, the round-2 share of
+    candidate j is sum_i (round-1 share of i) * T[i, j]. T is solved by least
+    squares from the normal equations; its inputs are sums over stations.
+    """
+    p = pj.presidential(spark, tables_dir)
+    s = station_round_shares(p).persist()
+    r1 = s.where(F.col("num_tour") == 1).select("annee", "station", F.col("candidat_id").alias("i"),
+                                                 F.col("share").alias("x"))
+    r2 = s.where(F.col("num_tour") == 2).select("annee", "station", F.col("candidat_id").alias("j"),
+                                                 F.col("share").alias("y"))
+    rows = estimate_transfers(r1, r2)
     s.unpersist()
     return spark.createDataFrame(rows, "annee int, from_candidat_id bigint, to_candidat_id bigint, "
                                        "transfer_share double, stations bigint")
