@@ -47,15 +47,20 @@ def estimate_transfers(r1: DataFrame, r2: DataFrame) -> list[tuple]:
                                                          ["annee", "station"])
     r1 = r1.join(both, ["annee", "station"], "left_semi")
     r2 = r2.join(both, ["annee", "station"], "left_semi")
-    xtx = (r1.join(r1.select("annee", "station", F.col("i").alias("k"), F.col("x").alias("xk")), ["annee", "station"])
-           .groupBy("annee", "i", "k").agg(F.sum(F.col("x") * F.col("xk")).alias("v")).collect())
-    xty = (r1.join(r2, ["annee", "station"]).groupBy("annee", "i", "j")
-           .agg(F.sum(F.col("x") * F.col("y")).alias("v")).collect())
-    counts = {r.annee: r.n for r in both.groupBy("annee").agg(F.count(F.lit(1)).alias("n")).collect()}
+    xx = r1.join(r1.select("annee", "station", F.col("i").alias("k"), F.col("x").alias("xk")), ["annee", "station"]) \
+        .select("annee", F.lit("xx").alias("kind"), F.col("i").alias("a"), F.col("k").alias("b"),
+                (F.col("x") * F.col("xk")).alias("v"))
+    xy = r1.join(r2, ["annee", "station"]).select("annee", F.lit("xy").alias("kind"), F.col("i").alias("a"),
+                                                  F.col("j").alias("b"), (F.col("x") * F.col("y")).alias("v"))
+    n = both.select("annee", F.lit("n").alias("kind"), F.lit(0).cast("long").alias("a"),
+                    F.lit(0).cast("long").alias("b"), F.lit(1.0).alias("v"))
+    # One aggregation, one small result: every sum the solve needs, per year.
+    stats = xx.unionByName(xy).unionByName(n).groupBy("annee", "kind", "a", "b").agg(F.sum("v").alias("v")).collect()
+    counts = {r.annee: int(r.v) for r in stats if r.kind == "n"}
     rows = []
     for year in sorted(counts):
-        a = {(r.i, r.k): r.v for r in xtx if r.annee == year}
-        b = {(r.i, r.j): r.v for r in xty if r.annee == year}
+        a = {(r.a, r.b): r.v for r in stats if r.annee == year and r.kind == "xx"}
+        b = {(r.a, r.b): r.v for r in stats if r.annee == year and r.kind == "xy"}
         from_ids = sorted({i for i, _ in a})
         to_ids = sorted({j for _, j in b})
         if not from_ids or not to_ids:
