@@ -134,6 +134,16 @@ def bloc_share_forecast(spark: SparkSession, tables_dir: str, zone: str = "Valdo
                                       F.sum(F.col("du") * F.col("du")).alias("sxx")).collect():
             beta[r.bloc] = (r.sxy / r.sxx) if r.sxx else 0.0
     shift = (rate[latest] - rate[years[-1]]) if (latest is not None and years[-1] in rate) else 0.0
+    return extend_trends(shares, target, beta, shift)
+
+
+def extend_trends(shares: DataFrame, target: int, beta: dict | None = None, shift: float = 0.0) -> DataFrame:
+    """Extend each (station, bloc) least-squares line through (annee, share) to ``target``.
+
+    ``beta[bloc] * shift`` is added per bloc; shares are clipped to [0, 1] and
+    rescaled to sum to 1 per station. The line comes from grouped sums, so a
+    station's history is never collected in one place.
+    """
     t = F.col("annee").cast("double")
     g = shares.groupBy("station", "bloc").agg(
         F.count(F.lit(1)).alias("n"), F.sum(t).alias("st"), F.sum("share").alias("ss"),
@@ -143,7 +153,7 @@ def bloc_share_forecast(spark: SparkSession, tables_dir: str, zone: str = "Valdo
     slope = F.when(den != 0, (F.col("n") * F.col("sts") - F.col("st") * F.col("ss")) / den).otherwise(F.lit(0.0))
     trend = F.col("ss") / F.col("n") + slope * (F.lit(float(target)) - F.col("st") / F.col("n"))
     beta_col = F.lit(0.0)
-    for b, v in beta.items():
+    for b, v in (beta or {}).items():
         beta_col = F.when(F.col("bloc").eqNullSafe(F.lit(b)), F.lit(float(v))).otherwise(beta_col)
     raw_share = F.greatest(F.least(trend + beta_col * F.lit(float(shift)), F.lit(1.0)), F.lit(0.0))
     f = g.select("station", "bloc", raw_share.alias("_f"), "last_share", F.col("n").alias("elections"))
