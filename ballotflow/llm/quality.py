@@ -55,7 +55,7 @@ def features(texts: list[str]) -> np.ndarray:
         capitals = shares[:, 1] / np.maximum(shares[:, 0] + shares[:, 1], 1e-9)
         rows.append(np.column_stack([
             np.sqrt(shares), np.sqrt(np.bincount(doc[repeated], minlength=len(part)) / n_words), np.sqrt(capitals),
-            distinct / np.sqrt(n_words) / 20, np.log1p(n_words) / 10, np.minimum(sizes / n_words, 40) / 20,
+            np.log1p(distinct) / np.log1p(n_words), np.log1p(n_words) / 10, np.minimum(sizes / n_words, 40) / 20,
             np.sqrt(shares[:, 6:14].sum(axis=1) - shares[:, 6:14].max(axis=1))]))
     return np.concatenate(rows) if rows else np.empty((0, CLASSES + 6))
 
@@ -75,8 +75,8 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.03,
-        decay: float = 1e-3) -> QualityModel:
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000, rate: float = 0.05,
+        decay: float = 1e-4) -> QualityModel:
     """Minimise the non-negative unbiased risk by gradient steps; without rows of either kind, every score is ``prior``."""
     width = positive.shape[1]
     start = float(np.log(prior / (1 - prior)))
@@ -107,12 +107,14 @@ def is_held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on at most ``sample_rows`` trusted positives and as many unlabelled documents, none of them held out.
 
-    The class prior is the share of good documents among the training labels. Both samples
+    The class prior is a low estimate of the share of good documents among the training labels. Both samples
     take the ids with the smallest hashes, so they are the same on every run.
     """
     usable = labels.filter(~is_held_out(F.col("doc_id")) & F.col("quality").isNotNull())
-    counts = usable.agg(F.avg((F.col("quality") == 1).cast("double"))).first()
-    prior = min(max(counts[0] if counts[0] is not None else 0.5, 0.02), 0.98)
+    share, n = usable.agg(F.avg((F.col("quality") == 1).cast("double")), F.count("*")).first()
+    # Two standard errors below the estimate: a prior above the true one would leave no loss for poor texts.
+    share = 0.5 if share is None else share - 2 * (share * (1 - share) / min(n, sample_rows)) ** 0.5
+    prior = min(max(share, 0.02), 0.98)
 
     def sample(ids: DataFrame, kind: int) -> DataFrame:
         return ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).withColumn("kind", F.lit(kind))
