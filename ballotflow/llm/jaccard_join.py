@@ -30,6 +30,13 @@ SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LETTER_VALUE = np.where(SEPARATOR, 0, BYTE_VALUE[[i + 32 if 65 <= i <= 90 else i for i in range(256)]]).astype(np.uint64)
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a large intermediate table to the shared folder, compressed, and read it back."""
+    target = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, sorted within each text, and where each text's begin."""
     encoded = [t.encode() for t in texts]
@@ -169,8 +176,8 @@ def remaining_links(lists: DataFrame, docs: DataFrame, first: DataFrame) -> Data
              .select("token", "place", "id", "n", F.coalesce("component", "id").alias("component"),
                      F.coalesce("near.b", "id").alias("leader"), F.coalesce("near.distance", F.lit(0.0)).alias("away")))
     per_token = Window.partitionBy("token")
-    open_lists = cut_lineage(known.withColumn("low", F.min("component").over(per_token)).withColumn("high", F.max("component").over(per_token))
-                             .filter("low < high").drop("low", "high"))
+    open_lists = saved(known.withColumn("low", F.min("component").over(per_token)).withColumn("high", F.max("component").over(per_token))
+                             .filter("low < high").drop("low", "high"), "open-lists")
 
     def may_link(low_n: str, high_n: str, place: str) -> str:
         """Sizes must agree to a quarter, and what comes before the first common shingle counts as different."""
@@ -205,20 +212,19 @@ def group_documents(docs: DataFrame) -> DataFrame:
     Texts without words, and null texts, are linked with nothing. Rows repeated under one doc_id count as one
     document but keep a row each. Other columns are ignored; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    target = scratch_dir(spark, "shingle-prefixes")
-    prefixes(texts, commonness(texts)).write.parquet(target)
-    sets = spark.read.parquet(target)
+    sets = saved(prefixes(texts, commonness(texts)), "shingle-prefixes")
     key = ["n_shingles", "sum_a", "sum_b"]
     firsts = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(key).agg(F.min("doc_id").alias("id"))
     firsts = cut_lineage(firsts)
     postings = (sets.filter("n_shingles > 0").join(firsts.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
                 .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token")))
     shared = postings.withColumn("members", F.count("*").over(Window.partitionBy("token"))).filter("members > 1").drop("members")
-    lists = cut_lineage(shared)
-    first = leader_links(lists, texts)
-    links = first.filter("linked").select("a", "b").union(remaining_links(lists, texts, first))
+    lists = saved(shared, "shingle-lists")
+    # Most texts share no rare shingle with another one and are never compared.
+    met = saved(texts.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "compared-texts")
+    first = leader_links(lists, met)
+    links = first.filter("linked").select("a", "b").union(remaining_links(lists, met, first))
     groups = firsts.join(components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", *key).join(groups, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from ballotflow.llm.words import SpacedWords, WordTable, hash_spans, mix, slices
 
 SPACE = "▁"
-KEPT_WORDS = 150_000
+KEPT_WORDS = 350_000
+NEGLIGIBLE = 60.0  # sets of segmentations with a smaller log probability than its negative can't come next
 STREAM = np.uint64(0xD1342543DE82EF95)
 
 
@@ -227,8 +228,9 @@ class Segmenter:
             before = np.cumsum(log_p) - log_p
             found.append((self.ids(arcs, word), float(before[-1] + log_p[-1])))
             # The rest of the set falls into parts that first differ at one piece; each part's best stays below this one's.
-            left = 1 - np.exp(log_p[at:])
-            left[log_p[at:] > -1e-6] = 0
+            near = log_p[at:max(int(np.searchsorted(-before, NEGLIGIBLE)), at + 1)]
+            left = 1 - np.exp(near)
+            left[near > -1e-6] = 0
             taken = [*barred, int(arcs[at])]
             left[0] = 0 if len(taken) >= self.arcs_into(int(arcs[at])) else max(1 - np.exp(self.log_p[taken].astype(np.float64)).sum(), 1e-9)
             open_at = np.flatnonzero(left > 0)
