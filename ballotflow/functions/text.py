@@ -96,14 +96,14 @@ def full_name_key(first: Column | str, last: Column | str) -> Column:
 def dedupe_names(names: Column) -> Column:
     """Suffix repeated names of an array with ``_2``, ``_3`` ... in position order.
 
-    The first occurrence keeps its name. Works on the array in place, so a
-    header needs no shuffle to be made unique.
+    The first occurrence keeps its name, and suffixed names that the header
+    already holds are skipped, so all names of the result differ. Works on the
+    array in place, so a header needs no shuffle to be made unique.
     """
-    return F.transform(
-        names,
-        lambda x, i: F.when(
-            F.size(F.filter(F.slice(names, F.lit(1), i + 1), lambda y: y.eqNullSafe(x))) <= 1, x
-        ).otherwise(F.concat(x, F.lit("_"),
-                             F.size(F.filter(F.slice(names, F.lit(1), i + 1),
-                                             lambda y: y.eqNullSafe(x))).cast("string"))),
-    )
+    def add(done: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(names) + 2), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.filter(numbered, lambda n: ~F.exists(done, lambda x: x.eqNullSafe(n)) & ~F.exists(names, lambda x: x.eqNullSafe(n)))
+        taken = F.exists(done, lambda x: x.eqNullSafe(name)) & name.isNotNull()
+        return F.concat(done, F.array(F.when(taken, F.element_at(free, 1)).otherwise(name)))
+
+    return F.aggregate(names, F.array().cast("array<string>"), add)

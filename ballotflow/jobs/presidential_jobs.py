@@ -239,13 +239,13 @@ def turnout_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct stations per source and constituency (HyperLogLog++)."""
+    """Estimated distinct stations per source and constituency, from a sketch that is exact for small groups."""
     p = presidential(spark, tables_dir)
     lay = p.layout
     rows = p.tagged().select("source_file", lay.field_value("circonscription", "string").alias("circonscription"),
                              lay.station().alias("station"))
     g = rows.groupBy("source_file", "circonscription").agg(
-        F.approx_count_distinct("station", 0.01).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("station", 14)).alias("estimate"))
     return g.select("source_file", "circonscription", F.col("estimate").cast("double"))
 
 

@@ -3,9 +3,9 @@
 Gapless ids 1..n in a total order are normally a global ``row_number()``,
 which pulls every row into one task. Here rows are grouped into buckets by an
 expression that is monotone in the order (for example entry, column and a
-coarse range of line numbers); only the bucket counts, a small table, are
-ordered globally to get each bucket's offset, and rows are numbered within
-their bucket in parallel. A hot entry splits over many line-range buckets,
+coarse range of line numbers). Offsets come in two steps: only sums over ranges
+of the first bucket value are ordered globally, and bucket counts are added up
+within each range. Rows are numbered within their bucket in parallel. A hot entry splits over many line-range buckets,
 so no task holds more than one bucket's rows.
 """
 
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # at most this many consecutive order values.
 BUCKET_SPAN = 1 << 16
 
+# First bucket values (such as entry numbers) that share one range of offsets.
+RANGE_SPAN = 256
+
 
 def span_bucket(c: Column | str, span: int = BUCKET_SPAN) -> Column:
     """A monotone bucket of a numeric order column: floor(c / span)."""
@@ -33,15 +36,20 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], buckets: Sequence[C
 
     ``order`` must be a total order (ties make ids depend on scheduling) and
     ``buckets`` must be monotone in it: sorting by the buckets and then by
-    ``order`` must equal sorting by ``order``. Ids do not depend on how the
-    input is partitioned.
+    ``order`` must equal sorting by ``order``. The first bucket must be a number.
+    Ids do not depend on how the input is partitioned.
     """
     names = [f"_bucket{i}" for i in range(len(buckets))]
     tagged = df.withColumns({n: b for n, b in zip(names, buckets)})
     counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(n).alias(f"{n}_o") for n in names],
-                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    counts = counts.withColumn("_range", F.coalesce(span_bucket(names[0], RANGE_SPAN), F.lit(-1 << 62)))
+    ranges = counts.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("_range", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_base"))
+    before = Window.partitionBy("_range").orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.join(ranges, "_range").select(
+        *[F.col(n).alias(f"{n}_o") for n in names],
+        (F.col("_base") + F.coalesce(F.sum("_rows").over(before), F.lit(0))).alias("_offset"))
     cond = [tagged[n].eqNullSafe(offsets[f"{n}_o"]) for n in names]
     joined = tagged.join(offsets, cond, "inner").drop(*[f"{n}_o" for n in names])
     within = Window.partitionBy(*names).orderBy(*order)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,6 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ballotflow_checkpoints"
+        on_one_machine = sc.master.startswith("local") and not sc.master.startswith("local-cluster")
+        if root.startswith("file:") and not on_one_machine:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(root)
     return root
 
@@ -24,3 +30,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and start a fresh plan from it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its folder is missing or still empty; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -5,20 +5,29 @@ A status row per file says whether it was cleaned ('ok'), skipped
 .xlsx) or failed ('error'). Cleaned files are written in one distributed job:
 each output's lines are brought to one task (a file is the unit, so no task
 holds more than one file's lines per output) and written in line order, the
-header first, as ``<out_dir>/out_name=<name>/part-*``.
+header first, as ``<out_dir>/out_name=<name>/file_key=<key>/part-*``. The key is a
+hash of the source path, so files of one name from several folders stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ballotflow.jobs.common import scratch_dir
 from ballotflow.operators.cleaning import clean_records, dedup_rows, is_empty_line
+from ballotflow.operators.lineage import read_if_present
 from ballotflow.plans.landing import Landing, named_files, parse_landing
 from ballotflow.sources.landing import catalog_files, profiled_csv_files
 from ballotflow.sources.workbooks import workbook_rows, xlsx_files
 
 BOM = "\ufeff"
+WRITE_GROUPS = 4
+
+
+def file_key(path: Column | str) -> Column:
+    """The key of a source file in the output folder."""
+    return F.md5(path)
 
 
 def _stem(path: Column) -> Column:
@@ -66,43 +75,48 @@ def csv_field(v: Column) -> Column:
 
 
 def clean_lines(land: Landing, status: DataFrame) -> DataFrame:
-    """(out_name, seq, text): the header line (seq 0, with a BOM) and kept lines of every ok file."""
-    ok = status.where(F.col("status") == "ok").select("path", "out_name")
+    """(out_name, file_key, seq, text): the header line (seq 0, with a BOM) and kept lines of every ok file."""
+    ok = status.where(F.col("status") == "ok").select("path", "out_name", file_key("path").alias("file_key"))
     files = named_files(land.files).join(ok, "path")
-    header = files.select("out_name", F.lit(0).cast("long").alias("seq"),
+    header = files.select("out_name", "file_key", F.lit(0).cast("long").alias("seq"),
                           F.concat(F.lit(BOM), F.concat_ws(",", F.transform("names", csv_field))).alias("text"))
     kept = dedup_rows(clean_records(land.records).where(~is_empty_line())).join(ok, "path")
-    body = kept.select("out_name", F.col("line").alias("seq"),
+    body = kept.select("out_name", "file_key", F.col("line").alias("seq"),
                        F.concat_ws(",", F.transform("values", csv_field)).alias("text"))
     return header.unionByName(body)
 
 
 def write_clean_files(lines: DataFrame, out_dir: str) -> None:
     """Write each output as one UTF-8 file, header first, replacing only the outputs written."""
-    (lines.repartition("out_name").sortWithinPartitions("out_name", "seq").select("out_name", "text")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("out_name").text(out_dir))
+    keys = ["out_name", "file_key"]
+    (lines.repartition(*keys).sortWithinPartitions(*keys, "seq").select(*keys, "text")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(out_dir))
 
 
-def written_outputs(spark, out_dir: str) -> DataFrame:
-    """Output names already present below ``out_dir``, from its file listing only."""
-    try:
-        files = spark.read.text(out_dir).inputFiles()
-    except Exception:  # no folder yet: nothing has been written
-        files = []
-    names = sorted({seg.split("=", 1)[1] for f in files for seg in f.split("/") if seg.startswith("out_name=")})
-    return spark.createDataFrame([(n,) for n in names], "out_name string")
+def written_outputs(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Keys of the outputs already present below ``out_dir``, from its file listing only; None if there are none."""
+    listed = read_if_present(lambda: spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(out_dir))
+    if listed is None or "file_key" not in listed.columns:
+        return None
+    return listed.select(F.col("file_key").cast("string").alias("file_key")).distinct()
 
 
-def clean_folder(raw: DataFrame, out_dir: str, resume: bool = False) -> DataFrame:
+def clean_folder(raw: DataFrame, out_dir: str, resume: bool = False, groups: int = WRITE_GROUPS) -> DataFrame:
     """Clean every landing file into ``out_dir`` and return the status report.
 
-    A rerun rewrites every ok output with identical content. With ``resume``,
-    outputs already written are left alone and only missing ones are written.
+    Files are written in ``groups`` that are committed one after the other. A rerun
+    rewrites every ok output with identical content. With ``resume``, outputs already
+    written are left alone, so a stopped run goes on with the files that are missing.
     """
-    land = parse_landing(raw)
-    status = folder_status(raw, land)
-    lines = clean_lines(land, status)
-    if resume:
-        lines = lines.join(written_outputs(raw.sparkSession, out_dir), "out_name", "left_anti")
-    write_clean_files(lines, out_dir)
+    spark = raw.sparkSession
+    report = scratch_dir(spark, "folder-status")
+    folder_status(raw).write.parquet(report)
+    status = spark.read.parquet(report)
+    missing = raw
+    done = written_outputs(spark, out_dir) if resume else None
+    if done is not None:
+        missing = raw.join(done, file_key(raw["path"]) == done["file_key"], "left_anti")
+    for group in range(groups):
+        part = missing.where(F.pmod(F.xxhash64("path"), F.lit(groups)) == group)
+        write_clean_files(clean_lines(parse_landing(part), status), out_dir)
     return status

@@ -67,11 +67,11 @@ def catalog_files(raw: DataFrame) -> DataFrame:
     """Files the cleaner handles: ``.csv``, ``.xlsx`` and ``.xls``, case-sensitive.
 
     Zero-byte files and names starting with '_' are kept; an empty listing
-    gives an empty result. ``length`` is the byte length of the content.
+    gives an empty result. ``length`` is the listing's own, so no content is read.
     """
     name = file_name(F.col("path"))
     return (raw.select("path", name.alias("name"), extension_of(name).alias("extension"),
-                       F.octet_length("content").cast("long").alias("length"))
+                       F.col("length").cast("long").alias("length"))
             .where(F.col("extension").isNotNull()))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ballotflow.functions.numbers import count_problem
 from ballotflow.jobs.common import read_table, scratch_dir
+from ballotflow.operators.lineage import read_if_present
 from ballotflow.plans import folder
 from ballotflow.plans import municipal as mun
 from ballotflow.plans import presidential as pres
@@ -42,11 +43,8 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (None when there are none)."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:  # no batch written yet
-        return None
-    return df.where(F.col("batch") < batch_id).drop("batch")
+    df = read_if_present(lambda: spark.read.parquet(root))
+    return None if df is None else df.where(F.col("batch") < batch_id).drop("batch")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -66,7 +64,8 @@ def live_vote_totals(returns: DataFrame, layout: pres.Layout, labels: DataFrame,
     members = layout.member_columns()
     cleaned = tagged.select("entry_id", "source_file", "annee", "num_tour", "line_no",
                             *[layout.cleaned_member(c).alias(c) for c in members])
-    once = cleaned.dropDuplicates(["entry_id", *members])
+    # The state that recognises repeated lines holds a checksum of each, not the line.
+    once = cleaned.withColumn("line_sum", F.sha2(F.to_json(F.struct(*members)), 256)).dropDuplicates(["entry_id", "line_sum"])
     cells = once.select("entry_id", "annee", "num_tour", F.explode(layout.candidate_cells()).alias("cell"))
     cells = cells.select("entry_id", "annee", "num_tour", "cell.position", "cell.nb_voix")
     cells = cells.join(F.broadcast(labels.select("entry_id", "position", "candidat_id")), ["entry_id", "position"])
@@ -76,11 +75,18 @@ def live_vote_totals(returns: DataFrame, layout: pres.Layout, labels: DataFrame,
 
 
 def live_vote_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the presidential returns into a totals table; return its final snapshot."""
+    """Stream the presidential returns into a fresh totals table; return its final snapshot."""
+    return live_vote_totals_to(spark, tables_dir, scratch_dir(spark, "live-vote-totals"))
+
+
+def live_vote_totals_to(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Add the returns that have arrived since the last call to the totals below ``out``; return them.
+
+    Progress is kept in ``out`` too, so a restart counts every line exactly once.
+    """
     from ballotflow.jobs.presidential_jobs import presidential
 
     p = presidential(spark, tables_dir)
-    out = scratch_dir(spark, "live-vote-totals")
     totals = live_vote_totals(stream_table(spark, tables_dir, "presidential_returns"), p.layout, p.labels,
                               p.layout.entries(spark))
 
@@ -139,14 +145,11 @@ def clean_batch_writer(spark: SparkSession, out: str):
     withdrawn_root = os.path.join(out, "withdrawn")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = None
-        try:
-            snaps = spark.read.parquet(status_root).where(F.col("batch") < batch_id)
+        snaps, prev = read_if_present(lambda: spark.read.parquet(status_root)), None
+        if snaps is not None:
+            snaps = snaps.where(F.col("batch") < batch_id)
             last = snaps.agg(F.max("batch")).first()[0]
-            if last is not None:
-                prev = snaps.where(F.col("batch") == last).drop("batch")
-        except Exception:  # first batch: no snapshot yet
-            prev = None
+            prev = None if last is None else snaps.where(F.col("batch") == last).drop("batch")
         arrived = batch.dropDuplicates(["path"])
         if prev is not None:
             arrived = arrived.join(prev.select("path"), "path", "left_anti")
@@ -175,6 +178,15 @@ def clean_batch_writer(spark: SparkSession, out: str):
     return write
 
 
+def cleaned_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Lines of all valid outputs below ``out``: those of files whose latest status is ok, not withdrawn ones."""
+    snaps = spark.read.parquet(os.path.join(out, "status"))
+    last = snaps.agg(F.max("batch")).first()[0]
+    valid = snaps.where((F.col("batch") == last) & (F.col("status") == "ok")).select(
+        "path", folder.file_key("path").alias("file_key"))
+    return spark.read.text(os.path.join(out, "files")).join(valid, "file_key").select("path", "out_name", "value")
+
+
 def clean_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean landing files as they arrive; return the final status report."""
     out = scratch_dir(spark, "clean-stream")

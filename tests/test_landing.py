@@ -87,4 +87,4 @@ def test_whole_folder_matches_hand_parser(spark, small):
             for pos, v in enumerate(vals, 1):
                 expected[(p, line, pos)] = v
     assert mine == expected
-    assert cells.where(F.col("value").isNull()).count() >= 0
+    assert cells.where(F.col("value").isNull()).count() == sum(v is None for v in expected.values())

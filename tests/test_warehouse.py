@@ -1,9 +1,9 @@
 """Folder cleaning output and the staged warehouse refresh."""
 
+import hashlib
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ballotflow.jobs import warehouse_jobs
 from ballotflow.plans import warehouse as wh
@@ -15,8 +15,8 @@ def test_clean_folder_writes_one_csv_per_ok_file(spark, small, scratch):
     ok = [r for r in status if r.status == "ok"]
     assert ok and all(r.columns is not None for r in ok)
     assert {r.status for r in status} <= {"ok", "error", "clash", "unsupported"}
-    lines = spark.read.text(out).where(F.col("out_name") == ok[0].out_name).collect()
-    assert len(lines) == ok[0].rows_written + 1
+    lines = {r.file_key: r["count"] for r in spark.read.text(out).groupBy("file_key").count().collect()}
+    assert lines == {hashlib.md5(r.path.encode()).hexdigest(): r.rows_written + 1 for r in ok}
     again = warehouse_jobs.clean_folder_to(spark, small, out, resume=True)
     assert again.count() == len(status)
 
