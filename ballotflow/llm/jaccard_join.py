@@ -31,10 +31,16 @@ LETTER_VALUE = np.where(SEPARATOR, 0, BYTE_VALUE[[i + 32 if 65 <= i <= 90 else i
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a large intermediate table to the shared folder, compressed, and read it back."""
-    target = scratch_dir(df.sparkSession, purpose)
+    """Write a large intermediate table to the shared folder, compressed, and read it back.
+
+    Spark deletes the shuffle files of finished steps once the driver has collected
+    its garbage. Asking for that here keeps the disk from holding all steps at once.
+    """
+    spark = df.sparkSession
+    target = scratch_dir(spark, purpose)
     df.write.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(target)
 
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
