@@ -8,7 +8,9 @@ keeps the lists short. Work is saved by relations between sets:
 * lists fall into blocks of similar size, and each block is compared with its first set only.
   Sets close to that leader share its group without being compared with each other;
 * a leader's distances bound those of its followers (the Jaccard distance obeys the triangle
-  inequality), so followers of different leaders are compared only where the bound allows a link.
+  inequality), so followers of different leaders are compared only where the bound allows a link;
+* every set has a short sketch that bounds from below how much two sets differ. Texts are read
+  again only for pairs that the bound lets through.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from ballotflow.operators.lineage import cut_lineage
 
 SHINGLE_WORDS = 5
 COUNTERS = 1 << 18
+SKETCH_BITS = 1024
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LETTER_VALUE = np.where(SEPARATOR, 0, BYTE_VALUE[[i + 32 if 65 <= i <= 90 else i for i in range(256)]]).astype(np.uint64)
 
@@ -70,6 +73,16 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return value[fresh], np.searchsorted(doc[fresh], np.arange(len(texts) + 1))
 
 
+def parities(value: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Per set ``SKETCH_BITS`` bits: whether an odd number of its shingles fall on each.
+
+    Two sketches differ in no more bits than there are shingles in one of the sets alone.
+    """
+    cell = np.repeat(np.arange(len(at) - 1), np.diff(at)) * SKETCH_BITS + (value % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=(len(at) - 1) * SKETCH_BITS) & 1).astype(bool)
+    return np.packbits(odd).view(np.int64).reshape(len(at) - 1, SKETCH_BITS // 64)
+
+
 def commonness(docs: DataFrame) -> np.ndarray:
     """How often shingles occur over all documents, as a level for each of ``COUNTERS`` hash values.
 
@@ -90,7 +103,7 @@ def commonness(docs: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Per document: doc_id, n_shingles, a 128-bit checksum of its set, and the rarest quarter of its shingles."""
+    """Per document: doc_id, n_shingles, a 128-bit checksum of its set, its sketch and the rarest quarter of its shingles."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -101,14 +114,22 @@ def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 key = ((level << np.uint64(55)) | (value >> np.uint64(9))).astype(np.int64)
                 totals = [np.append(np.uint64(0), np.cumsum(x))[at] for x in (value, mix(value))]
                 sums = [(t[1:] - t[:-1]).astype(np.int64).tolist() for t in totals]
-                for a, b, sum_a, sum_b in zip(at, at[1:], *sums, strict=False):
+                for a, b, sum_a, sum_b, sketch in zip(at, at[1:], *sums, parities(value, at), strict=False):
                     n = int(b - a)
                     kept = n - -(-3 * n // 4) + 1 if n else 0
                     part_keys = np.sort(key[a:b])[:kept]
-                    rows.append((n, sum_a, sum_b, part_keys))
-            yield pd.DataFrame(rows, columns=["n_shingles", "sum_a", "sum_b", "prefix"]).assign(doc_id=batch["doc_id"].to_numpy())
+                    rows.append((n, sum_a, sum_b, sketch, part_keys))
+            yield pd.DataFrame(rows, columns=["n_shingles", "sum_a", "sum_b", "sketch", "prefix"]).assign(doc_id=batch["doc_id"].to_numpy())
+
+    return docs.mapInPandas(read, "n_shingles long, sum_a long, sum_b long, sketch array<long>, prefix array<long>, doc_id long")
+
 
-    return docs.mapInPandas(read, "n_shingles long, sum_a long, sum_b long, prefix array<long>, doc_id long")
+def not_too_far(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b, slack) whose distance may be at most 0.25 + slack, judged by their sketches."""
+    of_a, of_b = (sketches.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    differing = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)")
+    return (pairs.join(of_a, "a").join(of_b, "b").withColumn("differing", differing)
+            .filter("2 * differing <= (0.25D + slack + 1e-9D) * (n_a + n_b + differing)").select("a", "b", "slack"))
 
 
 def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -165,16 +186,16 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def leader_links(lists: DataFrame, docs: DataFrame) -> DataFrame:
-    """Compare every set with the first set of each of its blocks: (a, b, distance, linked), ``b`` the leader."""
+def leader_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Compare sets with the first set of each of their blocks, where near: (a, b, distance, linked), ``b`` the leader."""
     block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(4 / 3)))
     leader = F.min("id").over(Window.partitionBy("token", "block"))
     pairs = (lists.withColumn("block", block).withColumn("leader", leader).filter("id <> leader")
              .select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    return cut_lineage(compare(pairs, docs))
+    return saved(compare(not_too_far(pairs.withColumn("slack", F.lit(0.0)), sketches), docs), "leader-distances")
 
 
-def remaining_links(lists: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
+def remaining_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame, first: DataFrame) -> DataFrame:
     """Links between sets that following a leader has not joined yet: (a, b)."""
     groups = components(first.filter("linked").select("a", "b"))
     led = first.filter("linked").groupBy("a").agg(F.min(F.struct("distance", "b")).alias("near"))
@@ -198,16 +219,17 @@ def remaining_links(lists: DataFrame, docs: DataFrame, first: DataFrame) -> Data
                 .groupBy(F.col("x.leader").alias("a"), F.col("y.leader").alias("b"))
                 .agg(F.max(F.col("x.away") + F.col("y.away")).alias("slack")))
     seen = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance", "linked").distinct()
-    meetings = cut_lineage(meetings.join(seen, ["a", "b"], "left"))
+    meetings = cut_lineage(not_too_far(meetings, sketches).join(seen, ["a", "b"], "left"))
     fresh = compare(meetings.filter("distance IS NULL").select("a", "b"), docs)
-    measured = cut_lineage(fresh.unionByName(meetings.filter("distance IS NOT NULL").select("a", "b", "distance", "linked"))
-                           .join(meetings.select("a", "b", "slack"), ["a", "b"]))
+    measured = saved(fresh.unionByName(meetings.filter("distance IS NOT NULL").select("a", "b", "distance", "linked"))
+                     .join(meetings.select("a", "b", "slack"), ["a", "b"]), "leader-pairs")
     near = measured.filter("NOT linked AND slack > 0 AND distance <= 0.25 + slack + 1e-9").select("a", "b", "distance")
     followers = (near.alias("p").join(open_lists.alias("x"), F.expr("x.leader = p.a"))
                  .join(open_lists.alias("y"), F.expr(
                      "y.leader = p.b AND x.token = y.token AND x.away + y.away > 0 AND p.distance <= 0.25 + x.away + y.away + 1e-9 AND "
                      + may_link("n", "n", "place")))
                  .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    followers = not_too_far(followers.withColumn("slack", F.lit(0.0)), sketches)
     return measured.filter("linked").select("a", "b").union(compare(followers, docs).filter("linked").select("a", "b"))
 
 
@@ -229,8 +251,9 @@ def group_documents(docs: DataFrame) -> DataFrame:
     lists = saved(shared, "shingle-lists")
     # Most texts share no rare shingle with another one and are never compared.
     met = saved(texts.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "compared-texts")
-    first = leader_links(lists, met)
-    links = first.filter("linked").select("a", "b").union(remaining_links(lists, met, first))
+    sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").join(firsts.select("id"), "id", "left_semi")
+    first = leader_links(lists, met, sketches)
+    links = first.filter("linked").select("a", "b").union(remaining_links(lists, met, sketches, first))
     groups = firsts.join(components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", *key).join(groups, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
