@@ -38,6 +38,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
     Spark deletes the shuffle files of finished steps once the driver has collected
     its garbage. Asking for that here keeps the disk from holding all steps at once.
+    The write itself may still be in use then, so its own files go at the next call:
+    steps that shuffle texts save their small list of pairs first.
     """
     spark = df.sparkSession
     target = scratch_dir(spark, purpose)
@@ -186,13 +188,13 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def leader_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Compare sets with the first set of each of their blocks, where near: (a, b, distance, linked), ``b`` the leader."""
+def leader_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Every set with the first set of each of its blocks, where they may link: (a, b, slack), ``b`` the leader."""
     block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(4 / 3)))
     leader = F.min("id").over(Window.partitionBy("token", "block"))
     pairs = (lists.withColumn("block", block).withColumn("leader", leader).filter("id <> leader")
              .select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    return saved(compare(not_too_far(pairs.withColumn("slack", F.lit(0.0)), sketches), docs), "leader-distances")
+    return saved(not_too_far(pairs.withColumn("slack", F.lit(0.0)), sketches), "leader-candidates")
 
 
 def remaining_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame, first: DataFrame) -> DataFrame:
@@ -219,7 +221,7 @@ def remaining_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame, firs
                 .groupBy(F.col("x.leader").alias("a"), F.col("y.leader").alias("b"))
                 .agg(F.max(F.col("x.away") + F.col("y.away")).alias("slack")))
     seen = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance", "linked").distinct()
-    meetings = cut_lineage(not_too_far(meetings, sketches).join(seen, ["a", "b"], "left"))
+    meetings = saved(not_too_far(meetings, sketches).join(seen, ["a", "b"], "left"), "leader-meetings")
     fresh = compare(meetings.filter("distance IS NULL").select("a", "b"), docs)
     measured = saved(fresh.unionByName(meetings.filter("distance IS NOT NULL").select("a", "b", "distance", "linked"))
                      .join(meetings.select("a", "b", "slack"), ["a", "b"]), "leader-pairs")
@@ -229,7 +231,7 @@ def remaining_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame, firs
                      "y.leader = p.b AND x.token = y.token AND x.away + y.away > 0 AND p.distance <= 0.25 + x.away + y.away + 1e-9 AND "
                      + may_link("n", "n", "place")))
                  .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    followers = not_too_far(followers.withColumn("slack", F.lit(0.0)), sketches)
+    followers = saved(not_too_far(followers.withColumn("slack", F.lit(0.0)), sketches), "follower-candidates")
     return measured.filter("linked").select("a", "b").union(compare(followers, docs).filter("linked").select("a", "b"))
 
 
@@ -249,10 +251,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
                 .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token")))
     shared = postings.withColumn("members", F.count("*").over(Window.partitionBy("token"))).filter("members > 1").drop("members")
     lists = saved(shared, "shingle-lists")
+    sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").join(firsts.select("id"), "id", "left_semi")
+    near_leaders = leader_pairs(lists, sketches)
     # Most texts share no rare shingle with another one and are never compared.
     met = saved(texts.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "compared-texts")
-    sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").join(firsts.select("id"), "id", "left_semi")
-    first = leader_links(lists, met, sketches)
+    first = saved(compare(near_leaders, met), "leader-distances")
     links = first.filter("linked").select("a", "b").union(remaining_links(lists, met, sketches, first))
     groups = firsts.join(components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", *key).join(groups, key, "left")
