@@ -225,11 +225,20 @@ def remaining_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame, firs
     fresh = compare(meetings.filter("distance IS NULL").select("a", "b"), docs)
     measured = saved(fresh.unionByName(meetings.filter("distance IS NOT NULL").select("a", "b", "distance", "linked"))
                      .join(meetings.select("a", "b", "slack"), ["a", "b"]), "leader-pairs")
-    near = measured.filter("NOT linked AND slack > 0 AND distance <= 0.25 + slack + 1e-9").select("a", "b", "distance")
-    followers = (near.alias("p").join(open_lists.alias("x"), F.expr("x.leader = p.a"))
-                 .join(open_lists.alias("y"), F.expr(
-                     "y.leader = p.b AND x.token = y.token AND x.away + y.away > 0 AND p.distance <= 0.25 + x.away + y.away + 1e-9 AND "
-                     + may_link("n", "n", "place")))
+    linked = first.select("a", "b", "linked").union(measured.select("a", "b", "linked")).filter("linked").select("a", "b")
+    joined = components(linked)
+    of_a, of_b = (joined.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
+    near = (measured.filter("NOT linked AND slack > 0 AND distance <= 0.25 + slack + 1e-9").join(of_a, "a", "left").join(of_b, "b", "left")
+            .filter("coalesce(component_a, a) <> coalesce(component_b, b)").select("a", "b", "distance"))
+    near = cut_lineage(near)
+    # Lists run in one order, so two sets that also agree on the shingle before have met there already.
+    before = F.lag("token").over(Window.partitionBy("id").orderBy("place"))
+    near_lists = cut_lineage(open_lists.join(near.select(F.explode(F.array("a", "b")).alias("leader")).distinct(), "leader", "left_semi")
+                             .withColumn("before", before))
+    followers = (near.alias("p").join(near_lists.alias("x"), F.expr("x.leader = p.a"))
+                 .join(near_lists.alias("y"), F.expr(
+                     "y.leader = p.b AND x.token = y.token AND coalesce(x.before <> y.before, true) AND x.away + y.away > 0"
+                     " AND p.distance <= 0.25 + x.away + y.away + 1e-9 AND " + may_link("n", "n", "place")))
                  .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     followers = saved(not_too_far(followers.withColumn("slack", F.lit(0.0)), sketches), "follower-candidates")
     return measured.filter("linked").select("a", "b").union(compare(followers, docs).filter("linked").select("a", "b"))
