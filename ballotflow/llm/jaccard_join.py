@@ -43,7 +43,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     target = scratch_dir(spark, purpose)
-    df.write.parquet(target)
+    df.write.parquet(target, compression="zstd")
     spark.sparkContext._jvm.System.gc()
     return spark.read.parquet(target)
 

@@ -22,10 +22,11 @@ def edited(text: str, rng: random.Random, share: float) -> str:
 
 
 def test_groups_equal_brute_force(frame, odd_texts, prose):
-    """Copies with few and many changes, chains of copies, and a passage that many texts share."""
+    """Copies with few and many changes, chains of copies, many copies of one text, and a passage that many texts share."""
     rng = random.Random(3)
     texts = prose[:25] + [edited(t, rng, share) for t in prose[:12] for share in (0.01, 0.03, 0.05, 0.05, 0.08)]
     texts += [edited(edited(t, rng, 0.03), rng, 0.03) for t in texts[25:60]]
+    texts += [edited(prose[20], rng, share) for share in (0.02, 0.04, 0.05, 0.06) for _ in range(12)]
     texts += [" ".join(prose[30].split(" ")[:40]) + f" then {i} and {i % 7} more" for i in range(40)] + prose[:5]
     rows = odd_texts[:13] + [(100 + 3 * i, t, None, None) for i, t in enumerate(texts)]
     sets = {i: shingles(t) for i, t, *_ in rows}
