@@ -8,6 +8,7 @@ from ballotflow.functions.text import dedupe_names
 from ballotflow.jobs import presidential_jobs, warehouse_jobs
 from ballotflow.operators.keys import assign_ids, span_bucket
 from ballotflow.plans import folder
+from ballotflow.sources.landing import list_folder
 from ballotflow.streaming import jobs as streams
 
 LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -87,3 +88,17 @@ def test_live_totals_go_on_after_a_restart(spark, small, scratch):
 def test_warehouse_reports_unreadable_workbooks(spark, small):
     reports = warehouse_jobs.warehouse_reports(spark, small)
     assert reports["unreadable_workbooks"]().columns == ["path", "error"]
+
+
+def test_a_folder_on_disk_is_cleaned(spark, scratch):
+    """Two invented result files of one name, in two folders."""
+    source, out = os.path.join(scratch, "landing"), os.path.join(scratch, "from-disk")
+    for path, text in FILES:
+        target = os.path.join(source, path.removeprefix("file:/in/"))
+        os.makedirs(os.path.dirname(target))
+        with open(target, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    listing = list_folder(spark, source)
+    assert listing.columns == ["path", "modificationTime", "length", "content"]
+    assert {r.status for r in folder.clean_folder(listing, out).collect()} == {"ok"}
+    assert sorted(len(lines) for lines in written(spark, out).values()) == [2, 3]
