@@ -141,7 +141,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     spans = [rule_spans(rule, i, F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
                         if rule.kind in indexed else F.lit(True)) for i, rule in enumerate(rules)]
     kept = [c for c in docs.columns if c != "spans"]
-    joined = docs.select(*kept).join(found, docs["doc_id"] == found["candidate_id"], "left")
+    # Documents without an id are candidates too.
+    joined = docs.select(*kept).join(found, docs["doc_id"].eqNullSafe(found["candidate_id"]), "left")
     return evaluate_once(joined, kept, spans=F.sort_array(F.flatten(F.array(*spans))))
 
 
