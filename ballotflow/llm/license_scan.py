@@ -2,8 +2,9 @@
 
 Windows of several widths slide over a text with half a width of overlap, so every
 notice lies whole in a window at most four times its length. Each band is one
-minimum hash. A window that holds enough of a template shares at least one of 64
-bands with it with a probability of 0.9999 or more. Windows without
+minimum hash. There are so many bands that a window which holds enough of a template
+shares none with it once in a million times at most. A template of a single shingle
+is looked up by that shingle itself, which never misses. Windows without
 any of a few anchor words can't hold enough of a template and are passed over.
 """
 
@@ -19,7 +20,8 @@ from ballotflow.operators.boundary import evaluate_once
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.75
-BANDS = 64
+MOST_MISSED = 1e-6
+EXACT = -1  # the band of templates that are looked up by their only shingle
 WORD = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
 
 # Notices as their licenses or common practice word them.
@@ -79,9 +81,30 @@ def shingles(words: str) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
 
 
-def bands(hashes: str) -> Column:
-    """The smallest hash under each of ``BANDS`` orders."""
-    return F.array(*[F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(order)))) for order in range(BANDS)])
+def is_single(text: str) -> bool:
+    """Whether a template has one shingle only."""
+    return len(template_words(text)) <= SHINGLE_WORDS
+
+
+def band_count(templates: tuple) -> int:
+    """Bands needed so that the template hardest to meet is missed with a probability of ``MOST_MISSED`` at most."""
+    alike = [1.0]
+    for words in (template_words(text) for _, text in templates if not is_single(text)):
+        held = len({tuple(words[i:i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)})
+        needed = math.ceil(LEAST_CONTAINMENT * held)
+        alike.append(needed / (window_width(len(words)) - SHINGLE_WORDS + 1 + held - needed))
+    return 1 if min(alike) == 1 else math.ceil(math.log(MOST_MISSED) / math.log(1 - min(alike)))
+
+
+def bands(hashes: str, n: int) -> Column:
+    """The smallest hash under each of ``n`` orders, as structs of band and value."""
+    return F.array(*[F.struct(F.lit(order).alias("band"), F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(order)))).alias("value"))
+                     for order in range(n)])
+
+
+def exact_bands(hashes: Column) -> Column:
+    """Shingles that are looked up themselves, as structs of band and value."""
+    return F.transform(hashes, lambda h: F.struct(F.lit(EXACT).alias("band"), h.alias("value")))
 
 
 def template_table(spark: SparkSession, templates: tuple) -> DataFrame:
@@ -90,7 +113,8 @@ def template_table(spark: SparkSession, templates: tuple) -> DataFrame:
                      F.array(*map(F.lit, template_words(text))).alias("words")) for i, (name, text) in enumerate(templates)]
     table = spark.range(1).select(F.inline(F.array(*rows)))
     held = table.select("template", "license", "width", shingles("words").alias("held"))
-    return held.select("template", "license", "width", "held", F.posexplode(bands("held")).alias("band", "value"))
+    return held.select("template", "license", "width", "held", F.inline(
+        F.when(F.size("held") == 1, exact_bands(F.col("held"))).otherwise(bands("held", band_count(templates)))))
 
 
 def find_licenses(docs: DataFrame, templates: tuple = TEMPLATES) -> DataFrame:
@@ -113,7 +137,9 @@ def find_licenses(docs: DataFrame, templates: tuple = TEMPLATES) -> DataFrame:
                .select("doc_id", "width", "start", F.slice("words", F.col("start"), F.col("width")).alias("words"))
                .filter(F.arrays_overlap("words", F.array(*map(F.lit, words)))))
     hashed = evaluate_once(windows, ["doc_id", "width", "start"], found=shingles("words"))
-    banded = hashed.select("doc_id", "width", "start", "found", F.posexplode(bands("found")).alias("band", "value"))
+    singles = F.array(*[F.xxhash64(F.array(*map(F.lit, template_words(text)))) for _, text in templates if is_single(text)]).cast("array<long>")
+    banded = hashed.select("doc_id", "width", "start", "found", F.inline(
+        F.concat(bands("found", band_count(templates)), exact_bands(F.array_intersect("found", singles)))))
     # The templates are a fixed list.
     met = banded.join(F.broadcast(template_table(docs.sparkSession, templates)), ["width", "band", "value"])
     share = F.size(F.array_intersect("found", "held")) / F.size("held")

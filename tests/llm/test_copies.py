@@ -82,3 +82,9 @@ def test_license_notices(frame, odd_texts, prose):
                         (102, "licensed under " + prose[2], None, None), (103, "Released*** under%%% the MIT License.", None, None)]
     got = {(r.doc_id, r.license) for r in license_scan.find_licenses(frame(rows)).collect()}
     assert got == {(100, "GPL-3.0"), (101, "GPL-3.0"), (103, "MIT")}
+
+
+def test_short_notices_within_texts_are_all_found(frame, prose):
+    words = " ".join(prose).split(" ")
+    rows = [(i, " ".join([*words[i:i + 20 + i % 8], "Released under the MIT License.", *words[i + 30:i + 60]]), None, None) for i in range(5000)]
+    assert license_scan.find_licenses(frame(rows)).filter("license = 'MIT'").count() == len(rows)
