@@ -6,6 +6,9 @@ minimum hash. There are so many bands that a window which holds enough of a temp
 shares none with it once in a million times at most. A template of a single shingle
 is looked up by that shingle itself, which never misses. Windows without
 any of a few anchor words can't hold enough of a template and are passed over.
+
+The notices of the GNU licenses differ in a word or two, so each of them must also
+hold the name of its license, followed by its version.
 """
 
 from __future__ import annotations
@@ -24,18 +27,52 @@ MOST_MISSED = 1e-6
 EXACT = -1  # the band of templates that are looked up by their only shingle
 WORD = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
 
+# Short name, the words between "GNU" and "Public License", and the version, if a notice gives one.
+GNU_LICENSES = (
+    ("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("GPL", "General", None),
+    ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"),
+    ("LGPL", "Lesser General", None), ("AGPL", "Affero General", "3"), ("AGPL", "Affero General", None),
+)
+# Words from a license's name to the version in the longest notice.
+WORDS_TO_VERSION = 10
+
+
+def gnu_name(short: str, version: str | None) -> str:
+    """Identifier of a GNU license, such as ``GPL-3.0``; just ``GPL`` if the version is open."""
+    return short if version is None else f"{short}-{version}" + ("" if "." in version else ".0")
+
+
+def gnu_notices() -> tuple:
+    """A short notice for every GNU license, and the long one that names a version."""
+    found = []
+    for short, words, version in GNU_LICENSES:
+        name = gnu_name(short, version)
+        found.append((name, f"This work is licensed under the GNU {words} Public License" + (f", version {version}." if version else ".")))
+        if version:
+            found.append((name, f"under the terms of the GNU {words} Public License as published by the Free Software Foundation, "
+                                f"either version {version} of the License, or (at your option) any later version"))
+    return tuple(found)
+
+
+def telling_words() -> dict[str, str]:
+    """Per GNU license, an expression for its name and the first version after it, in lower-case words that each end with a blank."""
+    mark = r"(?:version |v[ .]?)"
+    between = rf"(?:(?!gnu |{mark}\d)\S+ ){{0,{WORDS_TO_VERSION - 1}}}"
+    found: dict[str, list[str]] = {}
+    for short, words, version in GNU_LICENSES:
+        after = rf"(?!{between}{mark}\d)" if version is None else rf"{between}{mark}{re.escape(version)}(?:\.0)? "
+        found.setdefault(gnu_name(short, version), []).append(rf"\bgnu {words.lower()} public licen[cs]e {after}")
+    return {name: "|".join(patterns) for name, patterns in found.items()}
+
+
+TELLING_WORDS = telling_words()
 # Notices as their licenses or common practice word them.
-TEMPLATES = (
+TEMPLATES = gnu_notices() + (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; "
-                "either version 2 of the License, or (at your option) any later version"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
@@ -121,8 +158,8 @@ def find_licenses(docs: DataFrame, templates: tuple = TEMPLATES) -> DataFrame:
     """License notices per document: doc_id, license, containment, first_word and n_windows.
 
     ``containment`` is the largest share of a template's shingles found in one window, at least
-    0.75; ``first_word`` is the first word of the first such window. Null and empty texts hold no
-    notice. Rows repeated under one doc_id are reported once. An empty table gives an empty result.
+    0.75; ``first_word`` is the first word of the first such window. A GNU license is reported only
+    under the name and version that its notice gives. Null and empty texts hold no notice. Rows repeated under one doc_id are reported once. An empty table gives an empty result.
     """
     words = anchors(templates)
     lowered = evaluate_once(docs.select("doc_id", "text").filter("text IS NOT NULL"), ["doc_id"], low=F.lower("text"))
@@ -134,16 +171,20 @@ def find_licenses(docs: DataFrame, templates: tuple = TEMPLATES) -> DataFrame:
     places = F.expr("flatten(array(" + ", ".join(
         f"transform(sequence(1, greatest(size(words), 1), {w // 2}), s -> named_struct('width', {w}, 'start', s))" for w in widths) + "))")
     windows = (split.select("doc_id", "words", F.inline(places))
-               .select("doc_id", "width", "start", F.slice("words", F.col("start"), F.col("width")).alias("words"))
+               .select("doc_id", "width", "start", F.slice("words", F.col("start"), F.col("width")).alias("words"),
+                       F.slice("words", F.col("start") + F.col("width"), WORDS_TO_VERSION).alias("after"))
                .filter(F.arrays_overlap("words", F.array(*map(F.lit, words)))))
-    hashed = evaluate_once(windows, ["doc_id", "width", "start"], found=shingles("words"))
+    hashed = evaluate_once(windows, ["doc_id", "width", "start", "words", "after"], found=shingles("words"))
     singles = F.array(*[F.xxhash64(F.array(*map(F.lit, template_words(text)))) for _, text in templates if is_single(text)]).cast("array<long>")
-    banded = hashed.select("doc_id", "width", "start", "found", F.inline(
+    banded = hashed.select("doc_id", "width", "start", "words", "after", "found", F.inline(
         F.concat(bands("found", band_count(templates)), exact_bands(F.array_intersect("found", singles)))))
     # The templates are a fixed list.
     met = banded.join(F.broadcast(template_table(docs.sparkSession, templates)), ["width", "band", "value"])
     share = F.size(F.array_intersect("found", "held")) / F.size("held")
-    return (met.select("doc_id", "license", "start", "template", share.alias("containment"))
-            .filter(F.col("containment") >= LEAST_CONTAINMENT).groupBy("doc_id", "license")
+    told = F.lit(True)
+    for name, pattern in TELLING_WORDS.items():
+        told = F.when(F.col("license") == name, F.concat(F.array_join(F.concat("words", "after"), " "), F.lit(" ")).rlike(pattern)).otherwise(told)
+    return (met.filter(share >= LEAST_CONTAINMENT).filter(told)
+            .select("doc_id", "license", "start", "template", share.alias("containment")).groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("start").cast("long").alias("first_word"),
                  F.count_distinct("start", "template").alias("n_windows")))

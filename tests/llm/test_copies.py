@@ -88,3 +88,23 @@ def test_short_notices_within_texts_are_all_found(frame, prose):
     words = " ".join(prose).split(" ")
     rows = [(i, " ".join([*words[i:i + 20 + i % 8], "Released under the MIT License.", *words[i + 30:i + 60]]), None, None) for i in range(5000)]
     assert license_scan.find_licenses(frame(rows)).filter("license = 'MIT'").count() == len(rows)
+
+
+def test_gnu_notices_are_told_apart(frame, prose):
+    header = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software "
+              "Foundation, either version {} of the License, or (at your option) any later version. See the GNU {} Public License for details.")
+    notices = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+               "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+    texts = {name: header.format(words, version, words) for name, (words, version) in notices.items()}
+    wanted = [({name}, text) for name, text in texts.items()]
+    wanted += [({"GPL-2.0", "LGPL-3.0"}, texts["GPL-2.0"] + " " + texts["LGPL-3.0"]),
+               ({"GPL-2.0"}, "This work is licensed under the GNU General Public License, version 2."),
+               ({"GPL-3.0"}, "This work is licensed under the GNU General Public License v3."),
+               ({"GPL"}, "This work is licensed under the GNU General Public License.")]
+    wanted += [({name}, text) for name, text in license_scan.TEMPLATES]
+    rows = [(100 * i + shift, " ".join([*prose[i % 40].split(" ")[:shift], text, prose[i % 39]]), None, None)
+            for i, (_, text) in enumerate(wanted) for shift in range(0, 30, 3)]
+    got = {i: set() for i, *_ in rows}
+    for r in license_scan.find_licenses(frame(rows)).collect():
+        got[r.doc_id].add(r.license)
+    assert got == {i: wanted[i // 100][0] for i in got}
