@@ -17,6 +17,8 @@ from ballotflow.operators.lineage import cut_lineage
 # (verdict, host and path prefix); a rule covers its host, all subdomains and every path that starts like it.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
          ("allow", "com/fr/"), ("block", "com/de/"))
+# Rounds of trust between two cuts of lineage; each cut also checks whether scores still change.
+ROUNDS_PER_CUT = 4
 LINK = r"""(?i)href\s*=\s*["']?[a-z]+://([^/?#"'\s>]+)"""
 
 
@@ -63,29 +65,39 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("n").alias("n")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank of two kinds at once: (host, trust, distrust).
 
     ``seeds`` holds host, trust and distrust, scaled here so that all of them sum to 1.
-    Trust follows links, distrust goes against them.
+    Trust follows links, distrust goes against them. Rounds go on until no score changes by more than
+    ``tolerance`` of itself, so every host that a seed reaches has a score, however far away it is.
     """
     def shares(start: str, end: str, kind: str) -> DataFrame:
         out = links.groupBy(start).agg(F.sum("n").alias("out"))
         return links.join(out, start).select(F.lit(kind).alias("kind"), F.col(start).alias("host"),
                                              F.col(end).alias("next"), (F.col("n") / F.col("out")).alias("share"))
 
-    edges = cut_lineage(shares("source", "target", "trust").union(shares("target", "source", "distrust")))
+    # Scores are small next to pages: one partition per core spares the many rounds their tiny tasks and files.
+    width = links.sparkSession.sparkContext.defaultParallelism
+    edges = cut_lineage(shares("source", "target", "trust").union(shares("target", "source", "distrust")).coalesce(width))
     total = seeds.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 1.0
     begin = seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("trust") / total, F.lit("distrust"), F.col("distrust") / total)).alias("kind", "score"))
     begin = begin.filter("score > 0")
-    begin = cut_lineage(begin)
-    scores = begin
-    for _ in range(rounds):
-        passed = (scores.join(edges, ["kind", "host"])
-                  .select("kind", F.col("next").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")))
-        kept = begin.withColumn("score", (1 - damping) * F.col("score"))
-        scores = cut_lineage(passed.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+    begin = cut_lineage(begin.coalesce(width))
+    kept = begin.withColumn("score", (1 - damping) * F.col("score"))
+    scores, moving = begin, True
+    while moving:
+        before = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        for _ in range(ROUNDS_PER_CUT):
+            passed = (scores.join(edges, ["kind", "host"])
+                      .select("kind", F.col("next").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")))
+            arrived = passed.unionByName(kept)
+            scores = arrived.groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(width)
+        compared = cut_lineage(arrived.withColumn("before", F.lit(0.0)).unionByName(before).groupBy("kind", "host").agg(
+            F.sum("score").alias("score"), F.sum("before").alias("before")).coalesce(width))
+        moving = not compared.filter(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty()
+        scores = compared.filter("score > 0").select("kind", "host", "score")
 
     def of(kind: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
