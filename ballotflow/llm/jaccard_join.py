@@ -272,6 +272,9 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """Drop every document that is linked with one of smaller doc_id; the others keep all their columns."""
+    """Drop every document that is linked with one of smaller doc_id; the others keep all their columns.
+
+    Of rows that repeat both doc_id and text, one is kept.
+    """
     repeated = group_documents(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])

@@ -108,3 +108,9 @@ def test_gnu_notices_are_told_apart(frame, prose):
     for r in license_scan.find_licenses(frame(rows)).collect():
         got[r.doc_id].add(r.license)
     assert got == {i: wanted[i // 100][0] for i in got}
+
+
+def test_one_row_is_kept_of_a_repeated_document(frame, prose):
+    rows = [(1, prose[0], "a", 1), (1, prose[0], "a", 1), (2, prose[0], "b", 2), (3, prose[1], "c", 3), (4, None, "d", 4)]
+    kept = jaccard_join.keep_one_per_group(frame(rows))
+    assert sorted((r.doc_id, r.spans, r.width) for r in kept.collect()) == [(1, "a", 1), (3, "c", 3), (4, "d", 4)]
