@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotflow.jobs.common import read_table
-from ballotflow.llm import (fingerprints, jaccard_join, license_scan, neighbours, packing, quality, secret_scan,
-                            segment_samples, token_counts, url_trust)
+from ballotflow.llm import (fingerprints, jaccard_join, lexical_search, license_scan, neighbours, packing, quality,
+                            secret_scan, segment_samples, source_divergence, stream_packing, token_counts, url_trust)
 
 
 def tokenizer(name: str) -> str:
@@ -64,3 +64,18 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.group_documents(read_table(spark, tables_dir, "documents"))
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of a language are apart, and each one's most typical terms."""
+    return source_divergence.audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, as a search engine would rank them."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def stream_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document placed in training sequences of 2048 tokens, packed as documents are read."""
+    return stream_packing.pack_stream(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))

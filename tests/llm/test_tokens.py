@@ -7,8 +7,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
-from ballotflow.llm import packing, segment_samples, token_counts
+from ballotflow.llm import packing, segment_samples, stream_packing, token_counts
 
 
 def test_counts_equal_the_library(frame, odd_texts, prose, tokenizer_file):
@@ -78,3 +79,39 @@ def test_samples_follow_the_lattice(tokenizer_file):
     assert abs(share[top] - math.exp(top)) < 0.03
     total = np.mean([sum(math.exp(log_p) / inclusion for _, log_p, inclusion in found) for found in samples])
     assert abs(total - 1) < 0.02
+
+
+@pytest.mark.parametrize("open_sequences", [4, 64])
+def test_stream_packing_keeps_every_id_once(frame, odd_texts, prose, tokenizer_file, open_sequences):
+    import tokenizers
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    rows = odd_texts[:13] + [(100 + i, t, None, None) for i, t in enumerate(prose)]
+    ids = {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t, *_ in rows}
+    got = stream_packing.pack_stream(frame(rows).repartition(3), path, 256, open_sequences=open_sequences, with_ids=True).collect()
+    by_doc, by_sequence = defaultdict(list), defaultdict(list)
+    for r in got:
+        by_doc[r.doc_id].append(r)
+        by_sequence[r.sequence_id].append((r.offset, r.length))
+        assert r.ids_crc32 == zlib.crc32(bytes(r.ids)) and r.length == len(r.ids) // 4 and r.doc_tokens == len(ids[r.doc_id])
+    for i, want in ids.items():
+        pieces = sorted(by_doc[i], key=lambda r: r.start)
+        assert np.frombuffer(b"".join(bytes(p.ids) for p in pieces), "<u4").tolist() == want
+        assert [p.start for p in pieces] == [sum(q.length for q in pieces[:k]) for k in range(len(pieces))]
+    padding = 0
+    for places in by_sequence.values():
+        ends = 0
+        for offset, length in sorted(places):
+            assert offset == ends
+            ends += length
+        assert ends <= 256
+        padding += 256 - ends if ends & (ends - 1) else 0
+    assert padding <= 0.05 * sum(map(len, ids.values()))
+
+
+def test_stream_packing_of_repeated_rows_and_of_an_empty_table(frame, odd_texts, tokenizer_file):
+    path = tokenizer_file("byte_bpe_50k.json")
+    once, twice = (stream_packing.pack_stream(frame(odd_texts[9:10] * n), path) for n in (1, 2))
+    assert 2 * once.groupBy().sum("length").first()[0] == twice.groupBy().sum("length").first()[0]
+    assert stream_packing.pack_stream(frame([]), path).count() == 0
