@@ -45,10 +45,8 @@ def common_terms(docs: DataFrame, least: int) -> DataFrame:
             for lang, rows in by_value(batch["lang"]):
                 for texts in slices(batch["text"].to_numpy()[rows].tolist()):
                     terms = Terms(texts, LETTERS)
-                    number, first = terms.numbered()
-                    held = np.unique(terms.text * len(first) + number) % max(len(first), 1)
-                    yield pd.DataFrame({"lang": lang, "term": terms.spelled(first),
-                                        "documents": np.bincount(held, minlength=len(first))})
+                    first, documents = terms.holders()
+                    yield pd.DataFrame({"lang": lang, "term": terms.spelled(first), "documents": documents})
 
     found = docs.select("lang", "text").mapInPandas(count, "lang string, term binary, documents long")
     return found.groupBy("lang", "term").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).select("lang", "term")
@@ -89,12 +87,11 @@ def count_wave(docs: DataFrame, tables: Broadcast) -> DataFrame:
     ``tables`` holds (lang, shards, shard, hash). A task counts in one dense array for each source and shard, and
     hands on what it has counted when the arrays together pass ``DENSE_SLOTS``.
     """
-    columns = ["lang", "source", "shard", "slot", "count"]
 
     def emit(counts: dict[tuple, np.ndarray]) -> Iterator[pd.DataFrame]:
         for (lang, source, shard), dense in counts.items():
             slots = np.flatnonzero(dense)
-            yield pd.DataFrame({"lang": lang, "source": source, "shard": shard, "slot": slots, "count": dense[slots]})
+            yield pd.DataFrame({"lang": [lang], "source": [source], "shard": [shard], "slots": [slots], "counts": [dense[slots]]})
         counts.clear()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,8 +118,9 @@ def count_wave(docs: DataFrame, tables: Broadcast) -> DataFrame:
         yield from emit(counts)
 
     found = docs.select("lang", "source", "text").mapInPandas(
-        count, "lang string, source string, shard long, slot long, count long")
-    return found.groupBy(columns[:-1]).agg(F.sum("count").alias("count"))
+        count, "lang string, source string, shard long, slots array<long>, counts array<long>")
+    pairs = found.select("lang", "source", "shard", F.inline(F.arrays_zip("slots", "counts")).alias("slot", "count"))
+    return pairs.groupBy("lang", "source", "shard", "slot").agg(F.sum("count").alias("count"))
 
 
 def waves_of(tables: DataFrame, wave_bytes: int) -> Iterator[list]:

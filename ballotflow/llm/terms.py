@@ -18,25 +18,33 @@ LETTERS[97:123] = LETTERS[128:] = True
 LETTERS_AND_DIGITS = LETTERS.copy()
 LETTERS_AND_DIGITS[48:58] = True
 
+PADDING = bytes(8)
+SHORT = 64  # bytes up to which many terms are compared at once
+
 SPREAD = 1.6  # places per key on each level of a perfect hash
 LEVEL_STEP = 0xD6E8FEB86659FD93
 
 
-def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Every position inside some spans, one span after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+def eights(codes: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position on, as one number each; ``codes`` ends with ``PADDING``."""
+    return np.ndarray((len(codes) - 7,), "<u8", codes, strides=(1,))
 
 
 def same_spans(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, other_codes: np.ndarray,
                other_starts: np.ndarray, other_lengths: np.ndarray) -> np.ndarray:
-    """Whether each span holds the same bytes as its partner."""
+    """Whether each span holds the same bytes as its partner, which is compared eight bytes at a time."""
     same = lengths == other_lengths
     pairs = np.flatnonzero(same)
-    if len(pairs):
-        equal = (codes[positions(starts[pairs], lengths[pairs])]
-                 == other_codes[positions(other_starts[pairs], lengths[pairs])])
-        same[pairs] = np.logical_and.reduceat(equal, np.cumsum(lengths[pairs]) - lengths[pairs])
+    numbers, other_numbers = eights(codes), eights(other_codes)
+    for done in range(0, SHORT, 8):
+        left = lengths[pairs] - done
+        beyond = (8 * (8 - np.minimum(left, 8))).astype(np.uint64)  # bits after the span
+        equal = (numbers[starts[pairs] + done] ^ other_numbers[other_starts[pairs] + done]) << beyond == 0
+        same[pairs[~equal]] = False
+        pairs = pairs[equal & (left > 8)]
+    for i in pairs.tolist():
+        a, b, n = starts[i], other_starts[i], lengths[i]
+        same[i] = np.array_equal(codes[a:a + n], other_codes[b:b + n])
     return same
 
 
@@ -44,7 +52,7 @@ class Terms:
     """The terms of some texts, given as UTF-8: their places, hashes and the number of their text."""
 
     def __init__(self, texts: list[bytes], inside: np.ndarray):
-        self.codes = np.frombuffer(b"\0".join([b"", *texts, b""]).translate(LOWER), np.uint8)
+        self.codes = np.frombuffer(b"\0".join([b"", *texts, PADDING]).translate(LOWER), np.uint8)
         held = inside[self.codes]
         edges = np.flatnonzero(held[1:] != held[:-1]) + 1
         self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
@@ -57,18 +65,34 @@ class Terms:
         return [self.codes[a:a + n].tobytes() for a, n in zip(self.starts[spans], self.lengths[spans], strict=True)]
 
     def numbered(self) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each span, equal for equal terms only, and one span for each number."""
-        _, first, number = np.unique(self.hashes, return_index=True, return_inverse=True)
+        """A number for each span, equal for equal terms only, and one span for each number.
+
+        Leaves in ``order`` all spans by term and text.
+        """
+        self.order = np.argsort(self.hashes, kind="stable")
+        ordered = self.hashes[self.order]
+        begins = np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
+        first, number = self.order[begins], np.empty(len(ordered), np.int64)
+        number[self.order] = np.cumsum(begins) - 1
         mates = first[number]
         twins = np.flatnonzero(~same_spans(self.codes, self.starts, self.lengths, self.codes, self.starts[mates], self.lengths[mates]))
-        known: dict[tuple, int] = {}
+        known: dict[bytes, int] = {}
         for span, term in zip(twins.tolist(), self.spelled(twins), strict=True):  # other terms with the hash of a first one
             if term not in known:
                 known[term] = len(first)
                 first = np.append(first, span)
             number[span] = known[term]
+        if known:
+            self.order = np.lexsort((self.text, number))
         return number, first
 
+    def holders(self) -> tuple[np.ndarray, np.ndarray]:
+        """One span for each distinct term, and the number of texts that hold the term."""
+        number, first = self.numbered()
+        text, number = self.text[self.order], number[self.order]
+        met = np.append(True, (text[1:] != text[:-1]) | (number[1:] != number[:-1]))[:len(number)]
+        return first, np.bincount(number[met], minlength=len(first))
+
 
 class TermTable:
     """A minimal perfect hash over distinct terms that keeps the terms themselves.
@@ -101,7 +125,7 @@ class TermTable:
         self.twins = {terms[i]: int(slots[i]) for i in twins}
         self.twin_hashes = np.unique(hashes[twins])
         self.terms = [terms[i] for i in np.argsort(slots)]
-        self.codes = np.frombuffer(b"".join(self.terms), np.uint8)
+        self.codes = np.frombuffer(b"".join([*self.terms, PADDING]), np.uint8)
         self.lengths = lengths[np.argsort(slots)]
         self.starts = np.cumsum(self.lengths) - self.lengths
 

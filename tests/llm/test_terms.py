@@ -50,9 +50,18 @@ def test_terms_that_share_a_hash_are_told_apart(monkeypatch):
     assert [spelled[n] for n in number] == [b"apple", b"avocado", b"banana", b"apple", b"avocado", b"b"]
     table = terms.TermTable([b"apple", b"avocado", b"cherry"])
     slots = table.find(text, np.arange(6))
+    spans, documents = text.holders()
+    assert dict(zip(text.spelled(spans), documents.tolist())) == {b"apple": 1, b"avocado": 2, b"banana": 1, b"b": 1}
     assert [table.terms[s] if s >= 0 else None for s in slots] == [b"apple", b"avocado", None, b"apple", b"avocado", None]
 
 
+def test_long_terms_are_compared_to_their_end():
+    text = terms.Terms([b"x" * 500 + b"y " + b"x" * 501, b"x" * 500 + b"y"], terms.LETTERS)
+    mates = np.array([2, 0, 1])
+    same = terms.same_spans(text.codes, text.starts, text.lengths, text.codes, text.starts[mates], text.lengths[mates])
+    assert same.tolist() == [True, False, False]
+
+
 def compared(rows: list[tuple], least: int, k: int) -> list[tuple]:
     """The audit by hand, one language, source and term at a time."""
     counts, holders = defaultdict(Counter), defaultdict(Counter)
