@@ -155,15 +155,19 @@ def station_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", F.col("year").cast("int"), "code", "name_1", "name_2")
 
 
-def late_publications(spark: SparkSession, tables_dir: str, late_days: int = 60) -> DataFrame:
-    """Per municipal election and round: files published, late ones, first and last times."""
+def published_files(spark: SparkSession, tables_dir: str, late_days: int = 60) -> DataFrame:
+    """Declared municipal files that were delivered, with ``late``: long after the first one of their election and round."""
     raw = read_table(spark, tables_dir, "raw_files").select("path", "modificationTime")
-    entries = mun.municipal_entries(read_table(spark, tables_dir, "file_manifest"))
-    found = entries.join(raw, "path")
+    found = mun.municipal_entries(read_table(spark, tables_dir, "file_manifest")).join(raw, "path")
     firsts = found.groupBy("year", "round").agg(F.min("modificationTime").alias("first_published"))
     late = F.col("modificationTime") > F.col("first_published") + F.expr(f"INTERVAL {late_days} DAYS")
-    g = found.join(firsts, ["year", "round"]).groupBy("year", "round").agg(
-        F.count(F.lit(1)).alias("files"), F.count(F.when(late, 1)).alias("late_files"),
+    return found.join(firsts, ["year", "round"]).withColumn("late", late)
+
+
+def late_publications(spark: SparkSession, tables_dir: str, late_days: int = 60) -> DataFrame:
+    """Per municipal election and round: files published, late ones, first and last times."""
+    g = published_files(spark, tables_dir, late_days).groupBy("year", "round").agg(
+        F.count(F.lit(1)).alias("files"), F.count(F.when(F.col("late"), 1)).alias("late_files"),
         F.min("modificationTime").alias("first_published"), F.max("modificationTime").alias("last_published"))
     return g.select(F.col("year").cast("int"), F.col("round").cast("int"), "files", "late_files",
                     "first_published", "last_published")

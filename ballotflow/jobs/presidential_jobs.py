@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ballotflow.functions.numbers import count_problem, safe_ratio
 from ballotflow.functions.text import strip_unicode
 from ballotflow.jobs.common import read_table
+from ballotflow.operators.lineage import cut_lineage
+from ballotflow.operators.medians import SORTED_VALUES, with_median_deviation
 from ballotflow.plans import dimensions as dims
 from ballotflow.plans import presidential as pres
 
@@ -136,9 +138,9 @@ def constituency_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
                     safe_ratio(F.col("votes"), total).alias("share"))
 
 
-def _line_shares(p: pres.PresidentialInputs) -> DataFrame:
+def _line_shares(p: pres.PresidentialInputs, **extra) -> DataFrame:
     """Share of valid votes per (line, candidate) on loaded lines with a usable count."""
-    votes = _line_candidate_votes(p, exprimes=p.layout.field_value("exprimes", "double"))
+    votes = _line_candidate_votes(p, exprimes=p.layout.field_value("exprimes", "double"), **extra)
     return votes.where(F.col("votes").isNotNull() & F.col("exprimes").isNotNull() & (F.col("exprimes") != 0)) \
         .withColumn("share", F.col("votes") / F.col("exprimes"))
 
@@ -161,6 +163,28 @@ def candidate_top_stations(spark: SparkSession, tables_dir: str, k: int = 10) ->
                     "line_no", "share")
 
 
+def station_outliers(spark: SparkSession, tables_dir: str, limit: float = 5.0, sorted_values: int = SORTED_VALUES) -> DataFrame:
+    """Station lines whose turnout or a candidate's share lies far outside their constituency.
+
+    Far is more than ``limit`` times the median absolute deviation, which a few wrong lines
+    don't move. Groups in which most lines agree exactly have no deviation and give no rows.
+    """
+    p = presidential(spark, tables_dir)
+    lay = p.layout
+    place = lay.field_value("circonscription", "string")
+    turnout = p.kept().select("source_file", "line_no", F.lit("turnout").alias("measure"), F.lit(None).cast("long").alias("candidat_id"),
+                              lay.station().alias("station"), place.alias("circonscription"),
+                              safe_ratio(lay.field_value("votants_urne", "double"), lay.field_value("inscrits", "double")).alias("value"))
+    shares = _line_shares(p, circonscription=place).select(
+        "source_file", "line_no", F.lit("share").alias("measure"), F.col("candidat_id").cast("long"), "station", "circonscription",
+        F.col("share").alias("value"))
+    values = cut_lineage(turnout.unionByName(shares).where(F.col("value").isNotNull()))
+    judged = with_median_deviation(values, ["source_file", "circonscription", "measure", "candidat_id"], "value", sorted_values)
+    far = (F.col("mad") > 0) & (F.abs(F.col("value") - F.col("median")) > limit * F.col("mad"))
+    return judged.where(far).select("source_file", "line_no", "measure", "candidat_id", "station", "circonscription", "value", "median",
+                                    ((F.col("value") - F.col("median")) / F.col("mad")).alias("deviation"))
+
+
 def round_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each candidate's station share between round 1 and round 2 of a year."""
     p = presidential(spark, tables_dir)

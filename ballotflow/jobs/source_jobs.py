@@ -11,6 +11,9 @@ from ballotflow.functions.numbers import safe_ratio, whole_long
 from ballotflow.jobs import municipal_jobs as mj
 from ballotflow.jobs import presidential_jobs as pj
 from ballotflow.jobs.common import read_table
+from ballotflow.operators.lineage import cut_lineage
+from ballotflow.operators.resolve import roster_index
+from ballotflow.operators.spelling import closest_labels
 from ballotflow.plans import dimensions as dims
 from ballotflow.plans import indicators as ind
 from ballotflow.plans import municipal as mun
@@ -103,6 +106,25 @@ def unresolved_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 F.col("votes").cast("double"))
 
 
+def suggest_alias_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each label that the roster doesn't spell, the closest one of its area that it does, if any is close.
+
+    Presidential sources are one area, and so are the municipal ones of each commune.
+    ``overridden`` tells whether an override exists for the label already.
+    """
+    entries = read_table(spark, tables_dir, "file_manifest").select("entry_id", F.when(
+        F.col("election") == "presidential", "presidential").otherwise(F.substring_index("file_name", "/", 1)).alias("area"))
+    keys = roster_index(dims.roster_with_ids(read_table(spark, tables_dir, "candidate_roster")))
+    labels = candidate_columns(spark, tables_dir).join(entries, "entry_id").select("area", "label").distinct()
+    labels = cut_lineage(labels.join(keys.withColumnRenamed("key", "label"), "label", "left"))
+    closest = closest_labels(labels.where(F.col("candidat_id").isNull()), labels.where(F.col("candidat_id").isNotNull()))
+    ids = keys.withColumnRenamed("key", "suggestion")
+    aliases = read_table(spark, tables_dir, "alias_overrides").select(F.col("alias").alias("label")).distinct()
+    out = closest.join(ids, "suggestion").join(aliases.withColumn("_listed", F.lit(True)), "label", "left")
+    return out.select("area", "label", "suggestion", F.col("candidat_id").cast("long"), "distance",
+                      F.coalesce("_listed", F.lit(False)).alias("overridden"))
+
+
 def audit_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per found and readable source: lines read and removed, facts and votes loaded or left out."""
     p = pj.presidential(spark, tables_dir)

@@ -10,6 +10,7 @@ is one explode per line without any per-file plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -120,14 +121,14 @@ def municipal_fact_rows(cells: DataFrame) -> DataFrame:
         F.col("year").cast("int").alias("annee"), F.col("candidat_id").cast("long"))
 
 
-def number_municipal(cells: DataFrame, start: int = 1) -> DataFrame:
-    """Loadable slate cells numbered by entry_id, allow-list position, line."""
+def number_municipal(cells: DataFrame, start: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """Loadable slate cells numbered by entry_id, allow-list position, line; ``keep`` names further columns to return."""
     ok = cells.where(F.col("problem").isNull())
     numbered = assign_ids(ok, ["entry_id", "allow_pos", "line"],
                           [F.col("entry_id"), F.col("allow_pos"), span_bucket("line")], start=start)
     return numbered.select("id", "nom", "prenom", F.col("nb_voix").cast("int").alias("nb_voix"),
                            F.col("round").cast("int").alias("num_tour"), F.col("year").cast("int").alias("annee"),
-                           F.col("candidat_id").cast("long"))
+                           F.col("candidat_id").cast("long"), *keep)
 
 
 def line_cells(m: MunicipalInputs) -> DataFrame:

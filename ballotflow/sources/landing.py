@@ -1,8 +1,7 @@
 """Landing-folder reader: catalogue, charset and delimiter profiles, CSV records.
 
 The landing folder arrives as a binary-file listing (``path``,
-``modificationTime``, ``length``, ``content``), the shape that
-``spark.read.format("binaryFile")`` produces. Each file is its own table with
+``modificationTime``, ``length``, ``content``), as ``sources.folder`` lands it. Each file is its own table with
 its own charset, delimiter and header, so everything here is computed per row
 (per file) with JVM expressions: the profile needs no shuffle, and CSV records
 are cut from the decoded text with Java regular expressions rather than a
@@ -15,7 +14,7 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -41,14 +40,6 @@ CP1252_BYTES = "\x80\x82\x83\x84\x85\x86\x87\x88\x89\x8a\x8b\x8c\x8e\x91\x92\x93
 CP1252_CHARS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of a landing folder and all folders below it, as the other functions here take it.
-
-    Spark passes over files whose name begins with '_' or '.'.
-    """
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-
 def file_name(path: Column) -> Column:
     """Text after the last '/'."""
     return F.substring_index(path, "/", -1)

@@ -154,7 +154,7 @@ def parties(folder: str):
     return [(i + 1, s, b) for i, ((s, b), _) in enumerate(sorted(first.items(), key=lambda kv: kv[1]))]
 
 
-def alias_index(folder: str) -> dict:
+def alias_index(folder: str, overrides: bool = True) -> dict:
     roster = sorted(table(folder, "candidate_roster"), key=lambda r: r["ordinal"])
     idx = {}
     for i, r in enumerate(roster):
@@ -165,7 +165,7 @@ def alias_index(folder: str) -> dict:
             keys.add((f + " " + last).upper())
         for k in keys:
             idx[k] = i + 1
-    for r in sorted(table(folder, "alias_overrides"), key=lambda r: r["ordinal"]):
+    for r in sorted(table(folder, "alias_overrides"), key=lambda r: r["ordinal"]) if overrides else []:
         idx[r["alias"]] = idx.get(r["canonical"])
     return idx
 
@@ -175,49 +175,55 @@ def candidates(folder: str) -> dict:
     return {i + 1: (nn(r["last_name"]), nn(r["first_name"])) for i, r in enumerate(roster)}
 
 
-def presidential_facts(folder: str) -> list[tuple]:
-    idx, cand = alias_index(folder), candidates(folder)
+def kept_returns(folder: str):
+    """(manifest entry, {header field: column}, kept lines) of each presidential file, text cells cleaned."""
     rows = defaultdict(list)
     for r in table(folder, "presidential_returns"):
         rows[r["source_file"]].append(r)
     described = duckdb.sql(f"describe select * from '{folder}/presidential_returns.parquet'").fetchall()
     text_cols = {x[0] for x in described if x[1] == "VARCHAR"}
-    facts = []
     entries = sorted([m for m in table(folder, "file_manifest") if m["election"] == "presidential"],
                      key=lambda m: m["entry_id"])
     for e in entries:
-        header, cols = list(e["header"]), list(e["columns"])
+        fields = dict(zip(e["header"], e["columns"]))
         seen, kept = set(), []
         for r in sorted(rows.get(e["file_name"], []), key=lambda r: r["line_no"]):
-            key = tuple((nn(r.get(c)).replace("\ufffd", "").strip(WS) if c in text_cols and nn(r.get(c)) is not None
-                         else nn(r.get(c))) for c in cols)
-            if key not in seen:
-                seen.add(key)
-                kept.append(r)
-        for h, c in zip(header, cols):
-            if e["count_prefix"]:
-                if not h.startswith(e["count_prefix"]):
-                    continue
-                label = h[len(e["count_prefix"]):].replace("_", " ")
-            elif h in EXCLUDED:
-                continue
-            else:
-                label = h
-            cid = idx.get(label.upper())
-            if cid is None:
-                continue
-            for r in kept:
-                v = nn(r.get(c))
-                if v is not None and (v != math.floor(v) or v < 0 or v > 2147483647):
-                    continue
-                facts.append((cand[cid][0], cand[cid][1], None if v is None else int(v), e["round"], e["year"], cid))
-    return facts
+            line = {c: (nn(r.get(c)).replace("\ufffd", "").strip(WS) if c in text_cols and nn(r.get(c)) is not None
+                        else nn(r.get(c))) for c in fields.values()}
+            if tuple(line.values()) not in seen:
+                seen.add(tuple(line.values()))
+                kept.append(line | {"line_no": r["line_no"]})
+        yield e, fields, kept
+
+
+def presidential_labels(entry: dict) -> list[tuple]:
+    """(header field, match label) of each candidate column of a presidential file."""
+    prefix = entry["count_prefix"]
+    if prefix:
+        return [(h, h[len(prefix):].replace("_", " ").upper()) for h in entry["header"] if h.startswith(prefix)]
+    return [(h, h.upper()) for h in entry["header"] if h not in EXCLUDED]
+
 
+def loads(v) -> bool:
+    """Whether a count can be stored."""
+    return v is None or (v == math.floor(v) and 0 <= v <= 2147483647)
 
-def municipal_facts(folder: str) -> list[tuple]:
+
+def presidential_facts(folder: str) -> list[tuple]:
     idx, cand = alias_index(folder), candidates(folder)
-    parsed = parse_folder(folder)
     facts = []
+    for e, fields, kept in kept_returns(folder):
+        for h, label in presidential_labels(e):
+            cid = idx.get(label)
+            if cid is not None:
+                facts += [(*cand[cid][:2], None if v is None else int(v), e["round"], e["year"], cid)
+                          for v in (r[fields[h]] for r in kept) if loads(v)]
+    return facts
+
+
+def kept_slates(folder: str):
+    """(manifest entry, {allow-listed name: position}, cleaned lines) of each readable municipal file."""
+    parsed = parse_folder(folder)
     entries = sorted([m for m in table(folder, "file_manifest") if m["election"] == "municipal"],
                      key=lambda m: m["entry_id"])
     for e in entries:
@@ -238,14 +244,18 @@ def municipal_facts(folder: str) -> list[tuple]:
                 continue
             seen.add(vals)
             kept.append(vals)
-        allow = []
-        for a in (e["allow_list"] if e["allow_list"] is not None else []):
-            if a not in allow:
-                allow.append(a)
-        for a in allow:
-            if a not in snake or idx.get(a.upper()) is None:
+        allowed = dict.fromkeys(e["allow_list"] if e["allow_list"] is not None else [])
+        yield e, {a: snake.index(a) for a in allowed if a in snake}, kept
+
+
+def municipal_facts(folder: str, with_entry: bool = False) -> list[tuple]:
+    idx, cand = alias_index(folder), candidates(folder)
+    facts = []
+    for e, slates, kept in kept_slates(folder):
+        for name, pos in slates.items():
+            cid = idx.get(name.upper())
+            if cid is None:
                 continue
-            cid, pos = idx[a.upper()], snake.index(a)
             for vals in kept:
                 v = vals[pos]
                 if v is not None:
@@ -255,5 +265,5 @@ def municipal_facts(folder: str) -> list[tuple]:
                     if v != int(v) or abs(v) > 2147483647:
                         continue
                     v = int(v)
-                facts.append((cand[cid][0], cand[cid][1], v, e["round"], e["year"], cid))
+                facts.append((cand[cid][0], cand[cid][1], v, e["round"], e["year"], cid, *[e["file_name"]] * with_entry))
     return facts

@@ -8,7 +8,7 @@ from ballotflow.functions.text import dedupe_names
 from ballotflow.jobs import presidential_jobs, warehouse_jobs
 from ballotflow.operators.keys import assign_ids, span_bucket
 from ballotflow.plans import folder
-from ballotflow.sources.landing import list_folder
+from ballotflow.sources.folder import list_files, read_files
 from ballotflow.streaming import jobs as streams
 
 LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -98,7 +98,7 @@ def test_a_folder_on_disk_is_cleaned(spark, scratch):
         os.makedirs(os.path.dirname(target))
         with open(target, "w", encoding="utf-8", newline="") as f:
             f.write(text)
-    listing = list_folder(spark, source)
+    listing = read_files(list_files(spark, source), source, "file:/landing/")
     assert listing.columns == ["path", "modificationTime", "length", "content"]
     assert {r.status for r in folder.clean_folder(listing, out).collect()} == {"ok"}
     assert sorted(len(lines) for lines in written(spark, out).values()) == [2, 3]
