@@ -1,20 +1,16 @@
-"""Estimates built on the loaded facts: vote transfers between rounds, bloc share forecasts.
+"""Vote transfers between the rounds of an election, estimated from station results.
 
-Both reduce the station-level data to small sufficient statistics with
-distributed aggregations (sums of products over stations), so only tables
-whose size is bounded by the number of candidates or blocs reach the driver.
+Stations are reduced to sums of products by distributed aggregations, so only
+tables whose size is bounded by the number of candidates reach the driver.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotflow.jobs import presidential_jobs as pj
-from ballotflow.jobs import source_jobs as sj
-from ballotflow.jobs.common import read_table
-from ballotflow.plans import indicators as ind
 
 
 def station_round_shares(p) -> DataFrame:
@@ -89,75 +85,3 @@ def vote_transfer_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     s.unpersist()
     return spark.createDataFrame(rows, "annee int, from_candidat_id bigint, to_candidat_id bigint, "
                                        "transfer_share double, stations bigint")
-
-
-def bloc_share_forecast(spark: SparkSession, tables_dir: str, zone: str = "Valdorne") -> DataFrame:
-    """Forecast each station's first-round bloc shares at the next presidential election.
-
-    Per (station, bloc) a least-squares line through the past elections'
-    shares is extended to the next election year; a pooled per-bloc
-    coefficient of share change on the area's unemployment change adds the
-    effect of unemployment since the last election. Shares are clipped to
-    [0, 1] and rescaled to sum to 1 per station.
-    """
-    p = pj.presidential(spark, tables_dir)
-    blocs = sj.candidate_blocs(spark, tables_dir)
-    cells = p.loaded_cells().where((F.col("num_tour") == 1) & F.col("station").isNotNull())
-    votes = cells.join(blocs, "candidat_id", "left").groupBy("annee", "station", "bloc").agg(
-        F.sum("nb_voix").alias("v"))
-    per_station = Window.partitionBy("annee", "station")
-    shares = votes.withColumn("share", F.col("v") / F.sum("v").over(per_station)) \
-        .where(F.col("share").isNotNull()).persist()
-    years = sorted(r.annee for r in shares.select("annee").distinct().collect())
-    if not years:
-        return spark.createDataFrame([], "station string, bloc string, annee int, share double, last_share double, "
-                                         "elections bigint")
-    step = years[-1] - years[-2] if len(years) > 1 else 5
-    target = years[-1] + step
-    series = {measure: read_table(spark, tables_dir, table) for table, measure in ind.SERIES}
-    annual = ind.indicator_annual(ind.indicator_panel(read_table(spark, tables_dir, "unemployment_wide"), series)) \
-        .where((F.col("zone") == F.lit(zone)) & F.col("taux_chomage").isNotNull()).select("annee", "taux_chomage")
-    rate = {r.annee: r.taux_chomage for r in annual.collect()}
-    latest = max(rate) if rate else None
-    # Pooled per-bloc slope of share change on unemployment change between consecutive elections.
-    pairs = [(a, b, rate[b] - rate[a]) for a, b in zip(years, years[1:]) if a in rate and b in rate]
-    beta = {}
-    if pairs:
-        du = spark.createDataFrame(pairs, "a int, b int, du double")
-        later = shares.select(F.col("annee").alias("b"), "station", "bloc", F.col("share").alias("s1"))
-        earlier = shares.select(F.col("annee").alias("a"), "station", F.col("bloc").alias("bloc0"),
-                                F.col("share").alias("s0"))
-        d = (later.join(F.broadcast(du), "b").join(earlier, ["a", "station"])
-             .where(F.col("bloc").eqNullSafe(F.col("bloc0")))
-             .select("bloc", (F.col("s1") - F.col("s0")).alias("ds"), "du"))
-        for r in d.groupBy("bloc").agg(F.sum(F.col("ds") * F.col("du")).alias("sxy"),
-                                      F.sum(F.col("du") * F.col("du")).alias("sxx")).collect():
-            beta[r.bloc] = (r.sxy / r.sxx) if r.sxx else 0.0
-    shift = (rate[latest] - rate[years[-1]]) if (latest is not None and years[-1] in rate) else 0.0
-    return extend_trends(shares, target, beta, shift)
-
-
-def extend_trends(shares: DataFrame, target: int, beta: dict | None = None, shift: float = 0.0) -> DataFrame:
-    """Extend each (station, bloc) least-squares line through (annee, share) to ``target``.
-
-    ``beta[bloc] * shift`` is added per bloc; shares are clipped to [0, 1] and
-    rescaled to sum to 1 per station. The line comes from grouped sums, so a
-    station's history is never collected in one place.
-    """
-    t = F.col("annee").cast("double")
-    g = shares.groupBy("station", "bloc").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(t).alias("st"), F.sum("share").alias("ss"),
-        F.sum(t * F.col("share")).alias("sts"), F.sum(t * t).alias("stt"),
-        F.max_by("share", "annee").alias("last_share"))
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(den != 0, (F.col("n") * F.col("sts") - F.col("st") * F.col("ss")) / den).otherwise(F.lit(0.0))
-    trend = F.col("ss") / F.col("n") + slope * (F.lit(float(target)) - F.col("st") / F.col("n"))
-    beta_col = F.lit(0.0)
-    for b, v in (beta or {}).items():
-        beta_col = F.when(F.col("bloc").eqNullSafe(F.lit(b)), F.lit(float(v))).otherwise(beta_col)
-    raw_share = F.greatest(F.least(trend + beta_col * F.lit(float(shift)), F.lit(1.0)), F.lit(0.0))
-    f = g.select("station", "bloc", raw_share.alias("_f"), "last_share", F.col("n").alias("elections"))
-    total = F.sum("_f").over(Window.partitionBy("station"))
-    return f.select("station", "bloc", F.lit(target).cast("int").alias("annee"),
-                    F.when(total > 0, F.col("_f") / total).alias("share"), "last_share",
-                    F.col("elections").cast("long"))

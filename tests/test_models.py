@@ -20,17 +20,3 @@ def test_transfer_round_trip(spark):
         for j in range(2):
             assert abs(got[(i + 1, j + 10)] - truth[i, j]) < 1e-6
     assert {n for *_, n in rows} == {200}
-
-
-def test_linear_bloc_trends_are_extended_exactly(spark):
-    from ballotflow.jobs.model_jobs import extend_trends
-
-    # Made-up shares moving on straight lines that still sum to 1 in the target year.
-    rows = []
-    for year, (a, b) in {2012: (0.40, 0.60), 2017: (0.45, 0.55), 2022: (0.50, 0.50)}.items():
-        rows += [(year, "S1", "GCH", a), (year, "S1", "DTE", b), (year, "S2", "GCH", 0.3), (year, "S2", "DTE", 0.7)]
-    shares = spark.createDataFrame(rows, "annee int, station string, bloc string, share double")
-    got = {(r.station, r.bloc): (r.annee, r.share, r.elections) for r in extend_trends(shares, 2027).collect()}
-    assert got[("S1", "GCH")][0] == 2027 and abs(got[("S1", "GCH")][1] - 0.55) < 1e-9
-    assert abs(got[("S1", "DTE")][1] - 0.45) < 1e-9
-    assert abs(got[("S2", "GCH")][1] - 0.3) < 1e-9 and got[("S2", "DTE")][2] == 3
