@@ -10,9 +10,12 @@ nothing is lost; readers take all batches (facts) or the latest (snapshots).
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from ballotflow.functions.numbers import count_problem
 from ballotflow.jobs.common import read_table, scratch_dir
@@ -135,54 +138,73 @@ def municipal_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- folder cleaning as files arrive -------------------------------------------------------------
 
-def _stem(path):
-    return F.regexp_replace(path, r"\.[^./]*$", "")
+FORMATS = {"csv", "xlsx"}  # a stem that comes in both is ambiguous, and neither file counts
+
+
+def _format(path: str) -> str:
+    return path.rsplit(".", 1)[-1]
+
+
+def arrivals(raw: DataFrame) -> DataFrame:
+    """Each file of a landing stream once, with ``clash``: whether its stem has come in two formats.
+
+    When the second format arrives, earlier files of the stem come again, without content. The
+    stream's state holds the paths seen of each stem, so no batch looks through earlier ones.
+    """
+    columns = ["path", "modificationTime", "length", "content", "clash"]
+
+    def arrive(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = list(state.get[0]) if state.exists else []
+        rows = pd.concat(list(batches)).drop_duplicates("path")
+        rows = rows[~rows["path"].isin(seen)]
+        paths = [*seen, *rows["path"]]
+        state.update((paths,))
+        clash = len(FORMATS & set(map(_format, paths))) == 2
+        again = clash and len(FORMATS & set(map(_format, seen))) < 2
+        yield rows.assign(clash=[clash and _format(p) in FORMATS for p in rows["path"]])[columns]
+        yield pd.DataFrame([(p, None, None, None, True) for p in seen if again and _format(p) in FORMATS], columns=columns)
+
+    stem = F.regexp_replace("path", r"\.[^./]*$", "")
+    return raw.select(*columns[:-1], stem.alias("stem")).groupBy("stem").applyInPandasWithState(
+        arrive, "path string, modificationTime timestamp, length long, content binary, clash boolean",
+        "paths array<string>", "append", "NoTimeout")
 
 
 def clean_batch_writer(spark: SparkSession, out: str):
-    """foreachBatch function cleaning each batch's files and keeping a status snapshot."""
+    """foreachBatch function for ``arrivals``: cleans new files and logs what has changed, nothing else.
+
+    ``status`` gets the rows of new files, ``withdrawn`` the earlier files that clash from now on.
+    """
     status_root, files_dir = os.path.join(out, "status"), os.path.join(out, "files")
-    withdrawn_root = os.path.join(out, "withdrawn")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snaps, prev = read_if_present(lambda: spark.read.parquet(status_root)), None
-        if snaps is not None:
-            snaps = snaps.where(F.col("batch") < batch_id)
-            last = snaps.agg(F.max("batch")).first()[0]
-            prev = None if last is None else snaps.where(F.col("batch") == last).drop("batch")
-        arrived = batch.dropDuplicates(["path"])
-        if prev is not None:
-            arrived = arrived.join(prev.select("path"), "path", "left_anti")
-        land = parse_landing(arrived)
-        new = folder.folder_status(arrived, land)
-        known = new if prev is None else prev.unionByName(new)
-        ext = F.regexp_extract("path", r"\.([^./]*)$", 1)
-        both = F.size(F.collect_set(F.when(ext.isin("csv", "xlsx"), ext)).over(
-            Window.partitionBy(_stem(F.col("path"))))) >= 2
-        clash = both & ext.isin("csv", "xlsx")
-        snapshot = known.select(
-            "path", "out_name", F.when(clash, F.lit("clash")).otherwise(F.col("status")).alias("status"),
-            "charset", "delimiter",
-            *[F.when(clash, F.lit(None)).otherwise(F.col(c)).cast(t).alias(c)
-              for c, t in (("columns", "int"), ("rows_read", "long"), ("rows_written", "long"))])
-        snapshot.write.mode("overwrite").parquet(_batch_path(status_root, batch_id))
-        fresh = spark.read.parquet(_batch_path(status_root, batch_id))
-        if prev is not None:
-            # Outputs written by earlier batches whose file now clashes: listed, not deleted.
-            withdrawn = prev.where(F.col("status") == "ok").select("path", "out_name").join(
-                fresh.where(F.col("status") == "clash").select("path"), "path")
-            withdrawn.write.mode("overwrite").parquet(_batch_path(withdrawn_root, batch_id))
-        ok_new = fresh.join(new.select("path"), "path", "left_semi")
-        folder.write_clean_files(folder.clean_lines(land, ok_new), files_dir)
+        batch = batch.persist()
+        arrived = batch.where(F.col("content").isNotNull())
+        land = parse_landing(arrived.drop("clash"))
+        new = folder.folder_status(arrived.drop("clash"), land).join(arrived.select("path", "clash"), "path")
+        counts = [F.when(~F.col("clash"), F.col(c)).alias(c) for c in ("columns", "rows_read", "rows_written")]
+        new.select("path", "out_name", F.when(F.col("clash"), "clash").otherwise(F.col("status")).alias("status"), "charset", "delimiter",
+                   *counts).write.mode("overwrite").parquet(_batch_path(status_root, batch_id))
+        batch.where(F.col("content").isNull()).select("path").write.mode("overwrite").parquet(
+            _batch_path(os.path.join(out, "withdrawn"), batch_id))
+        folder.write_clean_files(folder.clean_lines(land, spark.read.parquet(_batch_path(status_root, batch_id))), files_dir)
+        batch.unpersist()
 
     return write
 
 
+def clean_status(spark: SparkSession, out: str) -> DataFrame:
+    """The present status of every file cleaned below ``out``, from the log of changes."""
+    withdrawn = spark.read.parquet(os.path.join(out, "withdrawn")).select("path", F.lit(True).alias("gone"))
+    log = spark.read.parquet(os.path.join(out, "status")).drop("batch").join(withdrawn, "path", "left")
+    counts = [F.when(F.col("gone").isNull(), F.col(c)).alias(c) for c in ("columns", "rows_read", "rows_written")]
+    return log.select("path", "out_name", F.when(F.col("gone"), "clash").otherwise(F.col("status")).alias("status"), "charset",
+                      "delimiter", *counts)
+
+
 def cleaned_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Lines of all valid outputs below ``out``: those of files whose latest status is ok, not withdrawn ones."""
-    snaps = spark.read.parquet(os.path.join(out, "status"))
-    last = snaps.agg(F.max("batch")).first()[0]
-    valid = snaps.where((F.col("batch") == last) & (F.col("status") == "ok")).select(
+    """Lines of all valid outputs below ``out``: those of files whose present status is ok, not withdrawn ones."""
+    valid = clean_status(spark, out).where(F.col("status") == "ok").select(
         "path", folder.file_key("path").alias("file_key"))
     return spark.read.text(os.path.join(out, "files")).join(valid, "file_key").select("path", "out_name", "value")
 
@@ -190,8 +212,6 @@ def cleaned_lines(spark: SparkSession, out: str) -> DataFrame:
 def clean_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean landing files as they arrive; return the final status report."""
     out = scratch_dir(spark, "clean-stream")
-    raw = stream_table(spark, tables_dir, "raw_files")
+    raw = arrivals(stream_table(spark, tables_dir, "raw_files"))
     _run(raw.writeStream.foreachBatch(clean_batch_writer(spark, out)), os.path.join(out, "checkpoint"))
-    snaps = spark.read.parquet(os.path.join(out, "status"))
-    last = snaps.agg(F.max("batch")).first()[0]
-    return snaps.where(F.col("batch") == last).drop("batch")
+    return clean_status(spark, out)

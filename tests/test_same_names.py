@@ -41,10 +41,13 @@ def test_files_of_one_name_stay_apart_and_a_stopped_run_goes_on(spark, scratch):
 
 def test_stream_keeps_files_of_one_name_and_withdraws_clashes(spark, scratch):
     write = streams.clean_batch_writer(spark, scratch)
-    write(landing(spark, FILES[:1]), 0)
-    write(landing(spark, FILES[1:]), 1)
+    apart = F.lit(False).alias("clash")
+    write(landing(spark, FILES[:1]).select("*", apart), 0)
+    write(landing(spark, FILES[1:]).select("*", apart), 1)
     assert streams.cleaned_lines(spark, scratch).count() == 5
-    write(landing(spark, [("file:/in/b/result.xlsx", "not a workbook")]), 2)
+    book = landing(spark, [("file:/in/b/result.xlsx", "not a workbook")])
+    again = spark.createDataFrame([(FILES[1][0], None, None, None)], LISTING)
+    write(book.union(again).withColumn("clash", F.lit(True)), 2)
     assert {r.path for r in streams.cleaned_lines(spark, scratch).collect()} == {FILES[0][0]}
 
 

@@ -53,16 +53,16 @@ def test_clean_stream_in_batches_equals_folder_cleaning(spark, small, scratch):
 
     def run():
         stream = streams.stream_table(spark, os.path.dirname(arriving), "raw_files", files_per_batch=1)
-        q = stream.writeStream.foreachBatch(streams.clean_batch_writer(spark, out)) \
+        q = streams.arrivals(stream).writeStream.foreachBatch(streams.clean_batch_writer(spark, out)) \
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         q.awaitTermination()
 
     first.write.mode("append").parquet(arriving)
     run()
-    rest.write.mode("append").parquet(arriving)
+    rest.unionByName(first.limit(3)).write.mode("append").parquet(arriving)  # three files arrive twice
     run()
-    snaps = spark.read.parquet(os.path.join(out, "status"))
-    last = snaps.agg(F.max("batch")).first()[0]
-    got = snaps.where(F.col("batch") == last).drop("batch")
+    got = streams.clean_status(spark, out)
+    log = spark.read.parquet(os.path.join(out, "status"))
+    assert log.count() == got.count()  # each file was logged once, by the batch that brought it
     want = warehouse_jobs.clean_folder_to(spark, small, os.path.join(scratch, "batch-out"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
