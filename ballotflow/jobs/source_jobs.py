@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotflow.functions.numbers import safe_ratio, whole_long
+from ballotflow.functions.numbers import count_problem, safe_ratio, whole_long
 from ballotflow.jobs import municipal_jobs as mj
 from ballotflow.jobs import presidential_jobs as pj
 from ballotflow.jobs.common import read_table
+from ballotflow.operators.cleaning import clean_records, dedup_rows, is_empty_line
 from ballotflow.operators.lineage import cut_lineage
 from ballotflow.operators.resolve import roster_index
 from ballotflow.operators.spelling import closest_labels
@@ -125,44 +126,58 @@ def suggest_alias_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.coalesce("_listed", F.lit(False)).alias("overridden"))
 
 
+def whole_sum(numbers: Column) -> Column:
+    """Sum of an array's whole numbers; nulls and fractions count as 0."""
+    zero = F.lit(0).cast("long")
+    return F.aggregate(numbers, zero, lambda total, n: total + F.coalesce(whole_long(n), zero))
+
+
+def audit_sums(lines: DataFrame, kept: Column, read: Column, loaded: Column) -> DataFrame:
+    """Audit columns per entry from distinct lines with ``copies``, and arrays of the counts read and loaded on each."""
+    def of_kept(value: Column) -> Column:
+        return F.sum(F.when(kept, value))
+
+    return lines.groupBy("entry_id").agg(
+        F.sum("copies").alias("rows_read"), (F.sum("copies") - F.count(F.when(kept, 1))).alias("rows_removed"),
+        of_kept(F.size(loaded)).alias("facts_loaded"), of_kept(whole_sum(loaded)).alias("votes_loaded"),
+        of_kept(whole_sum(read)).alias("votes_read"))
+
+
+def presidential_audit(p: pres.PresidentialInputs) -> DataFrame:
+    """Audit columns of the presidential sources, from one scan of the returns."""
+    # One row per source, with the places of its resolved columns.
+    resolved = p.labels.where(F.col("candidat_id").isNotNull()).groupBy("entry_id").agg(F.collect_set("position").alias("resolved"))
+    lines = p.kept().join(F.broadcast(resolved), "entry_id", "left").select(
+        "entry_id", "copies", "resolved", p.layout.candidate_cells().alias("cells"))
+    loaded = F.filter("cells", lambda c: F.coalesce(F.array_contains("resolved", c["position"]), F.lit(False))
+                      & count_problem(c["nb_voix"]).isNull())
+    return audit_sums(lines, F.lit(True), F.col("cells.nb_voix"), loaded["nb_voix"])
+
+
+def municipal_audit(m: mun.MunicipalInputs, resolved_keys: DataFrame) -> DataFrame:
+    """Audit columns of the readable municipal files, from one parse of their lines."""
+    slates = m.slates().join(resolved_keys.select(F.col("key").alias("label")), "label").groupBy("entry_id").agg(
+        F.collect_list("position").alias("resolved"))
+    files = m.entry_files().select("entry_id", "path").join(slates, "entry_id", "left")
+    lines = dedup_rows(clean_records(m.records)).join(files, "path").select(
+        "entry_id", "copies", is_empty_line().alias("empty"), F.coalesce("resolved", F.array().cast("array<int>")).alias("resolved"),
+        F.transform("values", lambda v: F.struct(mun.count_value(v).alias("n"), mun.count_problem_text(v).alias("problem"))).alias("cells"))
+    loaded = F.filter(F.transform("resolved", lambda at: F.get("cells", at - 1)), lambda c: c["problem"].isNull())
+    read = F.slice("cells", mun.LEADING_COLUMNS + 1, 1 << 30)
+    sums = audit_sums(lines, ~F.col("empty"), read["n"], loaded["n"])
+    return files.select("entry_id").join(sums, "entry_id", "left")
+
+
 def audit_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per found and readable source: lines read and removed, facts and votes loaded or left out."""
-    p = pj.presidential(spark, tables_dir)
-    lay = p.layout
-    read = p.tagged().groupBy("entry_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    kept = p.kept()
-    kept_n = kept.groupBy("entry_id").agg(F.count(F.lit(1)).alias("_kept"))
-    cand_sum = F.aggregate(lay.candidate_cells(), F.lit(0).cast("long"),
-                           lambda acc, c: acc + F.coalesce(whole_long(c["nb_voix"]), F.lit(0).cast("long")))
-    votes_read = kept.groupBy("entry_id").agg(F.sum(cand_sum).alias("votes_read"))
-    facts = p.loaded_cells().groupBy("entry_id").agg(
-        F.count(F.lit(1)).alias("facts_loaded"), F.sum("nb_voix").cast("long").alias("votes_loaded"))
-    pres_rows = (read.join(kept_n, "entry_id").join(votes_read, "entry_id", "left").join(facts, "entry_id", "left")
-                 .withColumn("rows_removed", F.col("rows_read") - F.col("_kept")))
-    m = mj.municipal(spark, tables_dir)
-    ef = m.entry_files().select("entry_id", "path")
-    recs = m.records.groupBy("path").agg(F.count(F.lit(1)).alias("_records"))
-    kept_lines = m.kept()
-    mk = kept_lines.groupBy("path").agg(F.count(F.lit(1)).alias("_kept"))
-    lines = mun.line_cells(m).groupBy("entry_id").agg(F.sum("whole").alias("votes_read"))
-    mfacts = mun.slate_facts(m, mj.resolved_keys(spark, tables_dir)).where(F.col("problem").isNull()).groupBy(
-        "entry_id").agg(F.count(F.lit(1)).alias("facts_loaded"), F.sum("nb_voix").cast("long").alias("votes_loaded"))
-    mun_rows = (ef.join(recs, "path", "left").join(mk, "path", "left").join(lines, "entry_id", "left")
-                .join(mfacts, "entry_id", "left")
-                .select("entry_id", F.coalesce("_records", F.lit(0)).alias("rows_read"),
-                        (F.coalesce("_records", F.lit(0)) - F.coalesce("_kept", F.lit(0))).alias("rows_removed"),
-                        "votes_read", "facts_loaded", "votes_loaded"))
-    both = pres_rows.select("entry_id", "rows_read", "rows_removed", "votes_read", "facts_loaded", "votes_loaded") \
-        .unionByName(mun_rows)
-    manifest = read_table(spark, tables_dir, "file_manifest").select("entry_id", "election", "year", "round")
-    out = both.join(manifest, "entry_id")
-    z = F.lit(0).cast("long")
-    return out.select(F.col("entry_id").cast("long"), "election", F.col("year").cast("int"), F.col("round").cast("int"),
-                      F.col("rows_read").cast("long"), F.col("rows_removed").cast("long"),
-                      F.coalesce("facts_loaded", z).cast("long").alias("facts_loaded"),
-                      F.coalesce("votes_loaded", z).cast("long").alias("votes_loaded"),
-                      F.coalesce("votes_read", z).cast("long").alias("votes_read"),
-                      (F.coalesce("votes_read", z) - F.coalesce("votes_loaded", z)).cast("long").alias("votes_left_out"))
+    both = presidential_audit(pj.presidential(spark, tables_dir)).unionByName(
+        municipal_audit(mj.municipal(spark, tables_dir), mj.resolved_keys(spark, tables_dir)))
+    manifest = read_table(spark, tables_dir, "file_manifest").select(
+        "entry_id", "election", F.col("year").cast("int"), F.col("round").cast("int"))
+    counts = ["rows_read", "rows_removed", "facts_loaded", "votes_loaded", "votes_read"]
+    filled = both.join(manifest, "entry_id").select(F.col("entry_id").cast("long"), "election", "year", "round",
+                                                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    return filled.withColumn("votes_left_out", F.col("votes_read") - F.col("votes_loaded"))
 
 
 def orphan_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

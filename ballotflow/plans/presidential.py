@@ -176,7 +176,7 @@ def kept_rows(returns: DataFrame, layout: Layout, spark: SparkSession) -> DataFr
     """Rows kept by cleaning: text stripped and rid of U+FFFD, repeats collapsed.
 
     Rows of one source equal in all of that source's columns count once; the
-    lowest line_no is kept. The group key is the whole cleaned row, so equal
+    lowest line_no is kept, and ``copies`` tells how many rows it stands for. The group key is the whole cleaned row, so equal
     rows meet in one task while distinct rows spread evenly.
     """
     tagged = with_entries(returns, layout, spark)
@@ -184,7 +184,7 @@ def kept_rows(returns: DataFrame, layout: Layout, spark: SparkSession) -> DataFr
     cleaned = tagged.select("entry_id", "source_file", "annee", "num_tour", "line_no",
                             *[layout.cleaned_member(c).alias(c) for c in members])
     grouped = cleaned.groupBy("entry_id", "source_file", "annee", "num_tour", *members).agg(
-        F.min("line_no").alias("line_no"))
+        F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("copies"))
     return grouped
 
 
