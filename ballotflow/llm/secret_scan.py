@@ -161,7 +161,11 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace every secret in ``text`` by ``mask``; overlapping secrets become one. ``n_chars`` follows if present."""
+    """Replace every secret in ``text`` by ``mask``; overlapping secrets become one. ``n_chars`` follows if present.
+
+    All other columns come through unchanged, whatever their names. Null and empty texts stay as
+    they are, repeated rows are masked alike, and an empty table gives an empty result.
+    """
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -171,7 +175,9 @@ def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
                         F.when(span["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
 
     clean = F.aggregate("spans", begin, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    found = find_secrets(docs).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    # The row travels as one value, so that its columns can't be taken for those of the search.
+    found = find_secrets(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    masked = found.select("row", (F.size("spans") > 0).alias("changed"), F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("changed"), F.length("text").cast("long")).otherwise(F.col("row")["n_chars"])
+           if "n_chars" in docs.columns else None}
+    return masked.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -2,6 +2,11 @@
 
 Every stage is written to the shared folder before the next one reads it, so a
 lost executor costs at most one stage.
+
+Null and empty texts are documents like any others: they are scored, never linked with
+each other, and packed as an end token alone. Of rows that repeat a document and its text,
+one is kept. Further columns pass through all stages but the last, whatever their names.
+Without documents, the result is empty.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from ballotflow.jobs.common import read_table, scratch_dir
 from ballotflow.llm import jaccard_join, packing, quality, secret_scan
 from ballotflow.llm.queries import tokenizer
 
+PACKED_ROWS = 10_000  # documents packed by one task, which holds their ids
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -31,8 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of text in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"))
+    """Every piece of text with its token ids and its place in a sequence of 1024 tokens."""
+    return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), group_rows=PACKED_ROWS, with_ids=True)
 
 
 STAGES = [
