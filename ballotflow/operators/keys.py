@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotflow.operators.lineage import cut_lineage
+
 # Rows that share a bucket are numbered in one task; line-range buckets hold
 # at most this many consecutive order values.
 BUCKET_SPAN = 1 << 16
@@ -42,7 +44,8 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], buckets: Sequence[C
     names = [f"_bucket{i}" for i in range(len(buckets))]
     tagged = df.withColumns({n: b for n, b in zip(names, buckets)})
     counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
-    counts = counts.withColumn("_range", F.coalesce(span_bucket(names[0], RANGE_SPAN), F.lit(-1 << 62)))
+    # One row per bucket, read three times below.
+    counts = cut_lineage(counts.withColumn("_range", F.coalesce(span_bucket(names[0], RANGE_SPAN), F.lit(-1 << 62))))
     ranges = counts.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("_range", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_base"))
