@@ -43,12 +43,6 @@ def remove_replacement_chars(c: Column | str) -> Column:
     return F.replace(_col(c), F.lit(REPLACEMENT_CHAR), F.lit(""))
 
 
-def is_missing_token(c: Column | str, tokens=MISSING_TOKENS) -> Column:
-    """True when the stripped text is a missing-value token, or the value is null."""
-    s = strip_unicode(c)
-    return s.isNull() | s.isin(list(tokens))
-
-
 def clean_text(c: Column | str, tokens=MISSING_TOKENS) -> Column:
     """Remove U+FFFD, strip Unicode white space, then null missing-value tokens.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotflow.operators.boundary import evaluate_once
-from ballotflow.functions.text import clean_array, clean_text, dedupe_names, header_name, snake
+from ballotflow.functions.text import clean_array, dedupe_names, header_name, snake
 
 
 def header_names(files: DataFrame, header_col: str = "header") -> DataFrame:
@@ -57,8 +57,3 @@ def dedup_rows(records: DataFrame) -> DataFrame:
     file or a hot folder does not land in one task.
     """
     return records.groupBy("path", "values").agg(F.min("line").alias("line"), F.count(F.lit(1)).alias("copies"))
-
-
-def clean_cells(cells: DataFrame) -> DataFrame:
-    """Cells with ``value`` cleaned (U+FFFD removed, stripped, tokens null)."""
-    return cells.withColumn("value", clean_text("value"))

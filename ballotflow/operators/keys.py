@@ -67,12 +67,6 @@ def next_id(table: DataFrame, id_col: str = "id") -> int:
     return 1 if top is None else int(top) + 1
 
 
-def continue_ids(existing: DataFrame, new_rows: DataFrame, order: Sequence[Column | str],
-                 buckets: Sequence[Column], id_col: str = "id") -> DataFrame:
-    """Ids for rows appended to ``existing``: they continue after its greatest id."""
-    return assign_ids(new_rows, order, buckets, id_col=id_col, start=next_id(existing, id_col))
-
-
 def primary_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that are null or held by more than one row, with their row counts."""
     any_null = F.lit(False)

@@ -69,17 +69,6 @@ def kept_records(records: DataFrame) -> DataFrame:
     return dedup_rows(cleaned.where(~is_empty_line()))
 
 
-def line_counts(records: DataFrame) -> DataFrame:
-    """Per file: data lines read, empty lines, and distinct non-empty lines."""
-    cleaned = clean_records(records)
-    per_file = cleaned.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(is_empty_line(), 1)).alias("empty_lines"))
-    distinct = dedup_rows(cleaned.where(~is_empty_line())).groupBy("path").agg(
-        F.count(F.lit(1)).alias("rows_written"))
-    return per_file.join(distinct, "path", "left")
-
-
 def named_files(files: DataFrame) -> DataFrame:
     """Files with normalised header ``names`` and ``snake_names``."""
     return header_names(files)

@@ -243,13 +243,6 @@ def number_facts(cells: DataFrame) -> DataFrame:
                            F.col("candidat_id").cast("long"))
 
 
-FACT_SCHEMA = StructType([
-    StructField("id", LongType()), StructField("nom", StringType()), StructField("prenom", StringType()),
-    StructField("nb_voix", IntegerType()), StructField("num_tour", IntegerType()),
-    StructField("annee", IntegerType()), StructField("candidat_id", LongType()),
-])
-
-
 @dataclass
 class PresidentialInputs:
     """The presidential tables and the layout built from the manifest."""
@@ -282,4 +275,3 @@ def presidential_inputs(spark: SparkSession, returns: DataFrame, manifest: DataF
         # headers, so it is resolved once and carried as a local table.
         labels = spark.createDataFrame(labels.collect(), labels.schema)
     return PresidentialInputs(returns, layout, labels, spark)
-

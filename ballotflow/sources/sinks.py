@@ -2,7 +2,7 @@
 
 File targets are Parquet folders or catalog tables. JDBC targets take the
 caller's connection options (url, user, password, driver); nothing here
-holds credentials.
+holds credentials. Only file targets have tests; try a JDBC target on a copy first.
 """
 
 from __future__ import annotations

@@ -221,8 +221,8 @@ def presidential_facts(folder: str) -> list[tuple]:
     return facts
 
 
-def kept_slates(folder: str):
-    """(manifest entry, {allow-listed name: position}, cleaned lines) of each readable municipal file."""
+def kept_lines(folder: str):
+    """(manifest entry, header, names, names with '_', [(line number, cleaned values)]) of each readable municipal file."""
     parsed = parse_folder(folder)
     entries = sorted([m for m in table(folder, "file_manifest") if m["election"] == "municipal"],
                      key=lambda m: m["entry_id"])
@@ -243,9 +243,28 @@ def kept_slates(folder: str):
             if all(v is None for v in vals) or vals in seen:
                 continue
             seen.add(vals)
-            kept.append(vals)
+            kept.append((ln, vals))
+        yield e, header, names, snake, kept
+
+
+def kept_slates(folder: str):
+    """(manifest entry, {allow-listed name: position}, cleaned lines) of each readable municipal file."""
+    for e, _, _, snake, kept in kept_lines(folder):
         allowed = dict.fromkeys(e["allow_list"] if e["allow_list"] is not None else [])
-        yield e, {a: snake.index(a) for a in allowed if a in snake}, kept
+        yield e, {a: snake.index(a) for a in allowed if a in snake}, [vals for _, vals in kept]
+
+
+def number(text: str | None) -> float | None:
+    """A count cell as a number, null if it is none."""
+    if text is None or not re.match(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$", text):
+        return None
+    return float(text)
+
+
+def whole(text: str | None) -> int | None:
+    """A count cell as a whole number, null if it is none."""
+    n = number(text)
+    return int(n) if n is not None and n == int(n) else None
 
 
 def municipal_facts(folder: str, with_entry: bool = False) -> list[tuple]:

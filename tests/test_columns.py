@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from ballotflow.operators import columns as ops
+from ballotflow.sources import sinks
 
 
 def test_select_by_rule(spark):
@@ -37,3 +38,25 @@ def test_attach_dimension_returns_rejects(spark):
     joined, rejected = ops.attach_dimension(facts, dim, "candidat_id", columns=["nom"])
     assert [tuple(r) for r in joined.select("id", "nom").collect()] == [(1, "N")]
     assert [r.id for r in rejected.collect()] == [2]
+
+
+def test_small_loading_steps(spark):
+    df = spark.createDataFrame([("a", 1), ("A", None), (None, 3)], "nom string, n int")
+    assert ops.rename_if_present(df, {"nom": "name", "absent": "x"}).columns == ["name", "n"]
+    assert [tuple(r) for r in ops.filter_equals(df, "nom", "a").collect()] == [("a", 1)]
+    assert ops.drop_incomplete_rows(df).count() == 1 and ops.drop_incomplete_rows(df, ["n"]).count() == 2
+    tagged = ops.tag_constants(df, {"annee": (2014, "int"), "popularite": (None, "double")})
+    assert tagged.dtypes[2:] == [("annee", "int"), ("popularite", "double")]
+    assert sorted(map(tuple, ops.union_sources([df, df.select("n")]).collect()), key=str) == sorted(
+        [("a", 1), ("A", None), (None, 3), (None, 1), (None, None), (None, 3)], key=str)
+
+
+def test_tables_are_seeded_appended_and_replaced(spark, scratch):
+    seed = sinks.seed_table(spark, [{"nom": "b"}, {"nom": "a"}], "nom string, ordinal long")
+    assert [tuple(r) for r in seed.collect()] == [("b", 1), ("a", 2)]
+    target = f"{scratch}/table"
+    sinks.append_table(seed, target)
+    sinks.append_table(seed.select("ordinal", "nom"), target)  # by name, not by position
+    assert sorted(map(tuple, spark.read.parquet(target).select("nom", "ordinal").collect())) == [("a", 2), ("a", 2), ("b", 1), ("b", 1)]
+    sinks.replace_table(seed.limit(1), target)
+    assert spark.read.parquet(target).count() == 1

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from ballotflow.jobs import forecast_jobs
+from ballotflow.jobs import forecast_jobs, source_jobs
 from ballotflow.plans import forecast
 from ballotflow.plans.indicators import INDICATOR_ANNUAL_SQL
 from by_hand import WS, alias_index, kept_returns, loads, municipal_facts, nn, parties, presidential_labels, table
@@ -168,3 +168,17 @@ def test_correlations_of_few_or_equal_zones(spark):
     assert found[1, "A", "taux_chomage"] == (3, 1.0) and found[1, None, "taux_chomage"] == (3, -1.0)
     assert found[1, "B", "taux_chomage"] == (3, None) and found[1, "A", "taux_criminalite"] == (3, None)
     assert found[1, "A", "revenu_median"] == (0, None) and found[2, "A", "taux_chomage"] == (1, None)
+
+
+def test_vote_vs_indicators(spark, small):
+    votes, bloc_of = defaultdict(Counter), blocs(small)
+    for (_, _, station, year, num_tour), found in line_votes(small).items():
+        if (station or "").split("_")[0] == "C000000":
+            votes["presidential", year, num_tour].update(found)
+    for _, _, n, num_tour, year, cid, name in municipal_facts(small, with_entry=True):
+        if name.startswith("C000000/"):
+            votes["municipal", year, num_tour][bloc_of[cid]] += n or 0
+    values = annual(small)
+    want = [(*poll, bloc, n, n / sum(found.values()), *values.get(("Valdorne", poll[1]), [None] * 4))
+            for poll, found in votes.items() for bloc, n in found.items()]
+    assert want and same([tuple(r) for r in source_jobs.vote_vs_indicators(spark, small).collect()], want)

@@ -1,12 +1,15 @@
 """Landing reader: charset and delimiter profiles and CSV records from raw bytes."""
 
 import datetime
+import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from ballotflow.jobs import landing_jobs
 from ballotflow.plans.landing import kept_records, parse_csv
 from ballotflow.sources import landing as src
-from by_hand import charset, decode, delimiter, parse_folder, records
+from by_hand import TOKENS, WS, charset, decode, delimiter, number, parse_folder, records
 
 RAW_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 WHEN = datetime.datetime(2020, 3, 20)
@@ -88,3 +91,25 @@ def test_whole_folder_matches_hand_parser(spark, small):
                 expected[(p, line, pos)] = v
     assert mine == expected
     assert cells.where(F.col("value").isNull()).count() == sum(v is None for v in expected.values())
+
+
+def test_inferred_column_types(spark, small):
+    want = []
+    for path, (_, _, _, _, header, rows) in parse_folder(small).items():
+        for i, name in enumerate(header or []):
+            values = [v.strip(WS) for _, fields in rows if (v := fields[i]) is not None and v.strip(WS) not in TOKENS]
+            kind = ("double" if not values else "bigint" if all(re.fullmatch(r"[+-]?[0-9]+", v) for v in values)
+                    else "double" if all(number(v) is not None for v in values) else "string")
+            want.append((path, i + 1, name, kind, len(values)))
+    assert sorted(map(tuple, landing_jobs.read_csv_typed(spark, small).collect())) == sorted(want)
+
+
+def test_header_signatures(spark, small):
+    paths = defaultdict(list)
+    for path, (cs, _, d, _, header, _) in parse_folder(small).items():
+        if header is not None:
+            names = [h.strip(WS).lower() for h in header]
+            names = [n if names[:i].count(n) == 0 else f"{n}_{names[:i].count(n) + 1}" for i, n in enumerate(names)]
+            paths[cs, d, tuple(names)].append(path)
+    got = {(r.charset, r.delimiter, tuple(r.header)): (r.files, r.first_path) for r in landing_jobs.header_signatures(spark, small).collect()}
+    assert got == {key: (len(found), min(found)) for key, found in paths.items()}
