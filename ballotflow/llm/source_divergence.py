@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,19 +89,22 @@ def count_wave(docs: DataFrame, tables: Broadcast) -> DataFrame:
     hands on what it has counted when the arrays together pass ``DENSE_SLOTS``.
     """
 
-    def emit(counts: dict[tuple, np.ndarray]) -> Iterator[pd.DataFrame]:
+    def emit(counts: dict[tuple, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for (lang, source, shard), dense in counts.items():
             slots = np.flatnonzero(dense)
-            yield pd.DataFrame({"lang": [lang], "source": [source], "shard": [shard], "slots": [slots], "counts": [dense[slots]]})
+            whole = pa.array([0, len(slots)], pa.int32())  # each array is one list, which Arrow takes as it is
+            lists = [pa.ListArray.from_arrays(whole, pa.array(values)) for values in (slots, dense[slots])]
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([source]), pa.array([shard], pa.int64()), *lists],
+                                             ["lang", "source", "shard", "slots", "counts"])
         counts.clear()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = defaultdict(list)
         for lang, shards, shard, table in tables.value:
             known[lang].append((shards, shard, pickle.loads(table)))
         counts: dict[tuple, np.ndarray] = {}
         slots = 0
-        for batch in batches:
+        for batch in map(pa.RecordBatch.to_pandas, batches):
             for lang, of_lang in by_value(batch["lang"]):
                 for source, rows in by_value(batch["source"].iloc[of_lang]):
                     for texts in slices(batch["text"].to_numpy()[of_lang[rows]].tolist()):
@@ -117,7 +121,7 @@ def count_wave(docs: DataFrame, tables: Broadcast) -> DataFrame:
                         slots = 0
         yield from emit(counts)
 
-    found = docs.select("lang", "source", "text").mapInPandas(
+    found = docs.select("lang", "source", "text").mapInArrow(
         count, "lang string, source string, shard long, slots array<long>, counts array<long>")
     pairs = found.select("lang", "source", "shard", F.inline(F.arrays_zip("slots", "counts")).alias("slot", "count"))
     return pairs.groupBy("lang", "source", "shard", "slot").agg(F.sum("count").alias("count"))
