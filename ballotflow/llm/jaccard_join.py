@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotflow.jobs.common import scratch_dir
@@ -29,6 +29,8 @@ from ballotflow.operators.lineage import cut_lineage
 SHINGLE_WORDS = 5
 COUNTERS = 1 << 18
 SKETCH_BITS = 1024
+BLOCK_SETS = 2000
+PAIRS_AT_ONCE = 100_000
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LETTER_VALUE = np.where(SEPARATOR, 0, BYTE_VALUE[[i + 32 if 65 <= i <= 90 else i for i in range(256)]]).astype(np.uint64)
 
@@ -197,6 +199,53 @@ def leader_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
     return saved(not_too_far(pairs.withColumn("slack", F.lit(0.0)), sketches), "leader-candidates")
 
 
+def follower_pairs(near: DataFrame, members: DataFrame) -> DataFrame:
+    """Sets of different leaders that may link: (a, b). ``near`` holds pairs of leaders as (a, b, distance).
+
+    ``members`` holds every set (id, n, leader, away, sketch). The larger of two groups stays at home in blocks of
+    about ``BLOCK_SETS`` sets, and the sets of the smaller one visit each block. Rows moved thus grow with
+    the groups and not with their product; only pairs that all bounds let through become rows.
+    """
+    sizes = members.groupBy("leader").agg(F.count("*").alias("size"))
+    of_a, of_b = (sizes.select(F.col("leader").alias(x), F.struct("size", "leader").alias(f"group_{x}")) for x in "ab")
+    visits = (near.join(of_a, "a").join(of_b, "b")
+              .select(F.greatest("group_a", "group_b").alias("home"), F.least("group_a", "group_b").alias("guest"), "distance"))
+    visits = cut_lineage(visits.select(F.col("home.leader").alias("home"), F.col("home.size").alias("size"),
+                                       F.col("guest.leader").alias("leader"), F.col("guest.size").alias("guests"), "distance"))
+    homes = visits.groupBy("home").agg(F.ceil(F.max("size") / BLOCK_SETS).alias("blocks"), F.ceil(F.sum("guests") / BLOCK_SETS).alias("turns"))
+    share = F.xxhash64("id")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    columns = ["home", "block", "turn", "id", "n", "away", "sketch"]
+    hosts = members.toDF(*(c if c != "leader" else "home" for c in members.columns))
+    at_home = (hosts.join(homes, "home")
+               .withColumn("block", F.pmod(share, "blocks")).withColumn("turn", every("turns")).select(columns).toDF(*columns))
+    visiting = (visits.select("home", "leader", "distance").join(homes, "home").join(members, "leader")
+                .withColumn("turn", F.pmod(share, "turns")).withColumn("block", every("blocks")).select(*columns, "distance"))
+
+    def meet(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        if guests.empty or hosts.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        (n_x, away_x), (n_y, away_y) = ((t["n"].to_numpy(), t["away"].to_numpy()) for t in (guests, hosts))
+        bits_x, bits_y = (np.stack(t["sketch"].to_numpy()) for t in (guests, hosts))
+        away = away_x[:, None] + away_y
+        # Two leaders were compared before, and sizes of linked sets agree to a quarter.
+        x, y = np.nonzero((away > 0) & (guests["distance"].to_numpy()[:, None] <= 0.25 + away + 1e-9)
+                          & (4 * n_x[:, None] >= 3 * n_y) & (4 * n_y >= 3 * n_x[:, None]))
+        kept = [np.empty(0, bool)]
+        for start in range(0, len(x), PAIRS_AT_ONCE):
+            i, j = x[start:start + PAIRS_AT_ONCE], y[start:start + PAIRS_AT_ONCE]
+            differing = np.bitwise_count(bits_x[i] ^ bits_y[j]).sum(axis=1, dtype=np.int64)
+            kept.append(2 * differing <= (0.25 + 1e-9) * (n_x[i] + n_y[j] + differing))
+        kept = np.concatenate(kept)
+        return pd.DataFrame({"a": guests["id"].to_numpy()[x[kept]], "b": hosts["id"].to_numpy()[y[kept]]})
+
+    key = ["home", "block", "turn"]
+    return visiting.groupBy(key).cogroup(at_home.groupBy(key)).applyInPandas(meet, "a long, b long")
+
+
 def remaining_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame, first: DataFrame) -> DataFrame:
     """Links between sets that following a leader has not joined yet: (a, b)."""
     groups = components(first.filter("linked").select("a", "b"))
@@ -231,16 +280,10 @@ def remaining_links(lists: DataFrame, docs: DataFrame, sketches: DataFrame, firs
     near = (measured.filter("NOT linked AND slack > 0 AND distance <= 0.25 + slack + 1e-9").join(of_a, "a", "left").join(of_b, "b", "left")
             .filter("coalesce(component_a, a) <> coalesce(component_b, b)").select("a", "b", "distance"))
     near = cut_lineage(near)
-    # Lists run in one order, so two sets that also agree on the shingle before have met there already.
-    before = F.lag("token").over(Window.partitionBy("id").orderBy("place"))
-    near_lists = cut_lineage(open_lists.join(near.select(F.explode(F.array("a", "b")).alias("leader")).distinct(), "leader", "left_semi")
-                             .withColumn("before", before))
-    followers = (near.alias("p").join(near_lists.alias("x"), F.expr("x.leader = p.a"))
-                 .join(near_lists.alias("y"), F.expr(
-                     "y.leader = p.b AND x.token = y.token AND coalesce(x.before <> y.before, true) AND x.away + y.away > 0"
-                     " AND p.distance <= 0.25 + x.away + y.away + 1e-9 AND " + may_link("n", "n", "place")))
-                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    followers = saved(not_too_far(followers.withColumn("slack", F.lit(0.0)), sketches), "follower-candidates")
+    members = saved(open_lists.select("id", "n", "leader", "away").distinct()
+                    .join(near.select(F.explode(F.array("a", "b")).alias("leader")).distinct(), "leader", "left_semi")
+                    .join(sketches.select("id", "sketch"), "id"), "led-sets")
+    followers = saved(follower_pairs(near, members), "follower-candidates")
     return measured.filter("linked").select("a", "b").union(compare(followers, docs).filter("linked").select("a", "b"))
 
 

@@ -21,14 +21,8 @@ def edited(text: str, rng: random.Random, share: float) -> str:
     return " ".join(words)
 
 
-def test_groups_equal_brute_force(frame, odd_texts, prose):
-    """Copies with few and many changes, chains of copies, many copies of one text, and a passage that many texts share."""
-    rng = random.Random(3)
-    texts = prose[:25] + [edited(t, rng, share) for t in prose[:12] for share in (0.01, 0.03, 0.05, 0.05, 0.08)]
-    texts += [edited(edited(t, rng, 0.03), rng, 0.03) for t in texts[25:60]]
-    texts += [edited(prose[20], rng, share) for share in (0.02, 0.04, 0.05, 0.06) for _ in range(12)]
-    texts += [" ".join(prose[30].split(" ")[:40]) + f" then {i} and {i % 7} more" for i in range(40)] + prose[:5]
-    rows = odd_texts[:13] + [(100 + 3 * i, t, None, None) for i, t in enumerate(texts)]
+def brute_force_groups(rows: list[tuple]) -> dict[int, tuple[int, int]]:
+    """doc_id -> size of its shingle set and the smallest id it is linked with."""
     sets = {i: shingles(t) for i, t, *_ in rows}
     group = {i: i for i in sets}
 
@@ -40,14 +34,41 @@ def test_groups_equal_brute_force(frame, odd_texts, prose):
             if i < j and a and 100 * len(a & b) >= 75 * len(a | b):
                 low, high = sorted((root(i), root(j)))
                 group[high] = low
+    return {i: (len(s), root(i)) for i, s in sets.items()}
+
+
+def test_groups_equal_brute_force(frame, odd_texts, prose):
+    """Copies with few and many changes, chains of copies, many copies of one text, and a passage that many texts share."""
+    rng = random.Random(3)
+    texts = prose[:25] + [edited(t, rng, share) for t in prose[:12] for share in (0.01, 0.03, 0.05, 0.05, 0.08)]
+    texts += [edited(edited(t, rng, 0.03), rng, 0.03) for t in texts[25:60]]
+    texts += [edited(prose[20], rng, share) for share in (0.02, 0.04, 0.05, 0.06) for _ in range(12)]
+    texts += [" ".join(prose[30].split(" ")[:40]) + f" then {i} and {i % 7} more" for i in range(40)] + prose[:5]
+    rows = odd_texts[:13] + [(100 + 3 * i, t, None, None) for i, t in enumerate(texts)]
+    wanted = brute_force_groups(rows)
     got = jaccard_join.group_documents(frame(rows)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root(i)) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == wanted
     assert len(got) == len(rows)
     kept = jaccard_join.keep_one_per_group(frame(rows))
-    assert {r.doc_id for r in kept.collect()} == {i for i in sets if root(i) == i}
+    assert {r.doc_id for r in kept.collect()} == {i for i, (_, group) in wanted.items() if group == i}
     assert kept.columns == ["doc_id", "text", "spans", "width"]
 
 
+def test_large_groups_that_only_their_edges_link(frame, prose, monkeypatch):
+    """Texts that change bit by bit: ends of a chain share little, and some chains break where one step is too long."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 7)
+    rows, rng = [], random.Random(8)
+    for chain in range(4):
+        old, new = (" ".join(prose[k:k + 3]).split(" ")[:200] for k in (6 * chain, 6 * chain + 3))
+        steps = [s for s in range(0, 200, 3) if chain % 2 == 0 or not 80 < s < 80 + 12 * chain]
+        rows += [(i, " ".join(new[:s] + old[s:]), None, None) for i, s in zip(rng.sample(range(1000 * chain, 1000 * chain + 900), len(steps)), steps, strict=True)]
+    wanted = brute_force_groups(rows)
+    assert 4 < len({group for _, group in wanted.values()}) < 10
+    got = jaccard_join.group_documents(frame(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == wanted
+
+
 def test_groups_of_an_empty_table(frame):
     assert jaccard_join.group_documents(frame([])).count() == 0
 
