@@ -51,6 +51,18 @@ def bloc_share_forecast(spark: SparkSession, tables_dir: str, year: int | None =
     return forecast.forecast_shares(features, year)
 
 
+def zone_forecast(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Expected bloc shares and the leading bloc of every employment zone at the first round of ``year``, by default the next election."""
+    features = cut_lineage(forecast_features(spark, tables_dir))
+    if year is None:
+        year = features.agg(F.max("annee")).first()[0] or 0
+    returns = pj.presidential(spark, tables_dir)
+    ballots = returns.kept().select("source_file", "line_no", returns.layout.field_value("exprimes", "double").alias("exprimes"))
+    weights = forecast.ballots_of_stations(station_bloc_shares(spark, tables_dir), ballots, year - forecast.TERM)
+    return forecast.zone_forecast(forecast.forecast_shares(features, year), forecast.forecast_shares(features, year - forecast.TERM),
+                                  weights, read_table(spark, tables_dir, "commune_zones"))
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
     """Errors per bloc of forecasting the election of ``year`` from earlier ones, and of repeating the result before it."""
     return forecast.backtest(cut_lineage(forecast_features(spark, tables_dir)), year)

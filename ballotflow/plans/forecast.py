@@ -180,6 +180,44 @@ def backtest(features: DataFrame, year: int) -> DataFrame:
         F.avg(F.abs(F.col("previous_share") - F.col("actual"))).alias("naive_error"))
 
 
+def ballots_of_stations(shares: DataFrame, ballots: DataFrame, year: int) -> DataFrame:
+    """(station, weight): valid ballots on the line that counts for each station in the first round of ``year``.
+
+    That is a station's first line with votes. ``ballots`` has (source_file, line_no, exprimes);
+    stations without a positive number there are left out.
+    """
+    lines = (shares.where((F.col("num_tour") == 1) & (F.col("annee") == year) & F.col("station").isNotNull())
+             .groupBy("source_file", "line_no", "station").agg(F.sum("votes").alias("total")).where(F.col("total") > 0))
+    counted = lines.groupBy("station").agg(F.min(F.struct("line_no", "source_file")).alias("line")).select("station", "line.*")
+    weighed = counted.join(ballots, ["source_file", "line_no"]).select("station", F.nanvl("exprimes", F.lit(0.0)).alias("weight"))
+    return weighed.where(F.col("weight") > 0)
+
+
+def zone_forecast(expected: DataFrame, earlier: DataFrame, weights: DataFrame, zones: DataFrame) -> DataFrame:
+    """Expected shares of every bloc per employment zone, beside the last result and what had been forecast for it.
+
+    ``expected`` and ``earlier`` are ``forecast_shares`` of the coming election and of the last one,
+    averaged with the ``weights`` of ``ballots_of_stations``. Stations outside all zones form a group
+    of their own, without a name. A station without an earlier forecast doesn't count in ``previous_forecast``.
+    """
+    zone = zones.select(F.col("code_commune").alias("commune"), strip_unicode("libze2020").alias("zone"))
+    keys = [F.col("e.station") == F.col("b.station"), F.col("e.bloc").eqNullSafe(F.col("b.bloc"))]
+    rows = (expected.join(weights, "station").alias("e").join(earlier.alias("b"), keys, "left")
+            .select(commune_of_station(F.col("e.station")).alias("commune"), "e.bloc", "e.weight", "e.previous_share",
+                    F.col("e.share").alias("forecast_share"), F.col("b.share").alias("previous_forecast"))
+            .join(zone, "commune", "left"))
+
+    def average(share: str) -> Column:
+        weight = F.when(F.col(share).isNotNull(), F.col("weight"))
+        return (F.sum(weight * F.col(share)) / F.sum(weight)).alias(share)
+
+    groups = rows.groupBy("zone", "bloc").agg(
+        F.count("*").alias("stations"), average("previous_share"), average("forecast_share"), average("previous_forecast"))
+    # A zone has one row for each bloc here.
+    order = Window.partitionBy("zone").orderBy(F.desc("forecast_share"), F.asc_nulls_last("bloc"))
+    return groups.withColumn("leads", F.row_number().over(order) == 1)
+
+
 def zone_shares(votes: DataFrame, zones: DataFrame) -> DataFrame:
     """(election, annee, num_tour, zone, bloc, share) for every zone with votes and every bloc of that election.
 

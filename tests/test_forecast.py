@@ -124,6 +124,48 @@ def test_results_of_the_tested_year_do_not_reach_its_forecast(spark, invented):
     assert {v for k, v in after.items() if k[1] == "NEW"} == {0.0}
 
 
+def test_zone_forecast(spark, small):
+    exprimes, first = {}, {}
+    for e, fields, kept in kept_returns(small):
+        for r in kept if "exprimes" in fields else []:
+            exprimes[e["file_name"], r["line_no"]] = float(r[fields["exprimes"]] or 0)
+    for (name, line, station, year, num_tour), votes in sorted(line_votes(small).items(), key=lambda x: x[0][1]):
+        if (year, num_tour) == (2022, 1) and station is not None and sum(votes.values()):
+            first.setdefault(station, exprimes.get((name, line), 0))
+    zone_of, sums = zones(small), defaultdict(list)
+    earlier = {(r.station, r.bloc): r.share for r in forecast_jobs.bloc_share_forecast(spark, small, 2022).collect()}
+    for r in forecast_jobs.bloc_share_forecast(spark, small).collect():
+        if first[r.station] > 0:
+            sums[zone_of.get(r.station.split("_")[0]), r.bloc].append(
+                (first[r.station], r.previous_share, r.share, earlier.get((r.station, r.bloc))))
+
+    def average(rows, i):
+        known = [(r[0], r[i]) for r in rows if r[i] is not None]
+        return sum(w * v for w, v in known) / sum(w for w, _ in known) if known else None
+
+    want = [(*key, len(rows), *[average(rows, i) for i in (1, 2, 3)]) for key, rows in sums.items()]
+    got = forecast_jobs.zone_forecast(spark, small).collect()
+    assert want and same([tuple(r)[:-1] for r in got], want)
+    for zone in {r.zone for r in got}:
+        shares = [r for r in got if r.zone == zone]
+        assert math.isclose(sum(r.forecast_share for r in shares), 1)
+        assert [r.forecast_share for r in shares if r.leads] == [max(r.forecast_share for r in shares)]
+
+
+def test_zones_with_ties_and_missing_forecasts(spark):
+    """Made-up stations: two blocs level in one zone, a commune without a zone, and a station that is new."""
+    rows = [(2027, s, b, v, 0.5) for s in ("C1_1", "C1_2", "C9_1") for b, v in (("B", 0.4), ("A", 0.4), (None, 0.2))]
+    schema = "annee int, station string, bloc string, share double, previous_share double"
+    earlier = [(2022, "C1_1", b, 1.0 if b is None else 0.0, 0.5) for b in ("A", "B", None)]
+    got = forecast.zone_forecast(
+        spark.createDataFrame(rows, schema), spark.createDataFrame(earlier, schema),
+        spark.createDataFrame([("C1_1", 10.0), ("C1_2", 30.0), ("C9_1", 5.0)], "station string, weight double"),
+        spark.createDataFrame([("C1", " Zone ")], "code_commune string, libze2020 string")).collect()
+    found = {(r.zone, r.bloc): (r.stations, r.previous_forecast, r.leads) for r in got}
+    assert found == {("Zone", "A"): (2, 0.0, True), ("Zone", "B"): (2, 0.0, False), ("Zone", None): (2, 1.0, False),
+                     (None, "A"): (1, None, True), (None, "B"): (1, None, False), (None, None): (1, None, False)}
+
+
 def test_without_earlier_elections_the_previous_result_is_repeated(spark, invented):
     got = forecast.forecast_shares(spark.createDataFrame(invented, FEATURES), 2017).collect()
     assert len(got) == 180 and all(math.isclose(r.share, r.previous_share) for r in got)
