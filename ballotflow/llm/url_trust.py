@@ -46,22 +46,17 @@ def matching_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """Weighted edges between different hosts: (source, target, n).
 
-    A link in a page's ``html`` is an edge. Names below one domain have one owner, so each host is also
-    tied both ways to the name above it, down to two labels (``blog.example.com``, ``example.com``).
+    A link in a page's ``html`` is an edge. A host and the same name with ``www.`` before it are one site, so
+    they are tied both ways. No other names are tied: sites below ``co.uk`` or ``github.io`` have different owners.
     """
     linked = (pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("target"))
               .select(F.col("host").alias("source"), F.lower("target").alias("target"))
               .groupBy("source", "target").agg(F.count("*").cast("double").alias("n")))
-    labels = F.split("host", r"\.")
-    above = (pages.select("host").distinct().withColumn("labels", labels).filter(F.size("labels") > 2)
-             .select("host", F.explode(F.transform(F.sequence(F.lit(0), F.size("labels") - 3), lambda i: F.struct(
-                 F.array_join(F.slice("labels", i + 1, F.size("labels")), ".").alias("low"),
-                 F.array_join(F.slice("labels", i + 2, F.size("labels")), ".").alias("high")))).alias("tie"))
-             .select("tie.*").distinct())
-    ties = above.select(F.explode(F.array(
-        F.struct(F.col("low").alias("source"), F.col("high").alias("target")),
-        F.struct(F.col("high").alias("source"), F.col("low").alias("target")))).alias("e")).select("e.*", F.lit(1.0).alias("n"))
-    return (linked.filter("source <> target AND source <> '' AND target <> ''").union(ties)
+    named = linked.select(F.explode(F.array("source", "target")).alias("host")).union(pages.select("host")).distinct()
+    ties = named.filter(F.col("host").startswith("www.")).select(F.col("host").alias("low"), F.substring("host", 5, 1 << 30).alias("high")).select(
+        F.explode(F.array(F.struct(F.col("low").alias("source"), F.col("high").alias("target")),
+                          F.struct(F.col("high").alias("source"), F.col("low").alias("target")))).alias("e")).select("e.*", F.lit(1.0).alias("n"))
+    return (linked.union(ties).filter("source <> target AND source <> '' AND target <> ''")
             .groupBy("source", "target").agg(F.sum("n").alias("n")))
 
 
