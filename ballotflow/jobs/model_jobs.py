@@ -13,15 +13,6 @@ from pyspark.sql import functions as F
 from ballotflow.jobs import presidential_jobs as pj
 
 
-def station_round_shares(p) -> DataFrame:
-    """(annee, num_tour, station, candidat_id, share) on each station's first kept line."""
-    kept = p.kept().select("entry_id", "line_no", p.layout.station().alias("station"))
-    first = kept.where(F.col("station").isNotNull()).groupBy("entry_id", "station").agg(
-        F.min("line_no").alias("line_no"))
-    shares = pj._line_shares(p).join(first, ["entry_id", "station", "line_no"], "left_semi")
-    return shares.select("annee", "num_tour", "station", "candidat_id", "share")
-
-
 def transfer_matrix(xtx: dict, xty: dict, from_ids: list[int], to_ids: list[int]) -> np.ndarray:
     """Least-squares transfer shares, clipped at 0 and scaled so each row sums to 1."""
     a = np.array([[xtx.get((i, k), 0.0) for k in from_ids] for i in from_ids])
@@ -35,23 +26,28 @@ def transfer_matrix(xtx: dict, xty: dict, from_ids: list[int], to_ids: list[int]
 def estimate_transfers(r1: DataFrame, r2: DataFrame) -> list[tuple]:
     """Transfer shares per year from round-1 (annee, station, i, x) and round-2 (annee, station, j, y) shares.
 
-    Only stations present in both rounds count. The normal equations are sums
-    over stations computed by Spark (one row per candidate pair per year reaches
-    the driver); the small solve runs on the driver.
+    Only stations present in both rounds count.
     """
-    both = r1.select("annee", "station").distinct().join(r2.select("annee", "station").distinct(),
-                                                         ["annee", "station"])
-    r1 = r1.join(both, ["annee", "station"], "left_semi")
-    r2 = r2.join(both, ["annee", "station"], "left_semi")
-    xx = r1.join(r1.select("annee", "station", F.col("i").alias("k"), F.col("x").alias("xk")), ["annee", "station"]) \
-        .select("annee", F.lit("xx").alias("kind"), F.col("i").alias("a"), F.col("k").alias("b"),
-                (F.col("x") * F.col("xk")).alias("v"))
-    xy = r1.join(r2, ["annee", "station"]).select("annee", F.lit("xy").alias("kind"), F.col("i").alias("a"),
-                                                  F.col("j").alias("b"), (F.col("x") * F.col("y")).alias("v"))
-    n = both.select("annee", F.lit("n").alias("kind"), F.lit(0).cast("long").alias("a"),
-                    F.lit(0).cast("long").alias("b"), F.lit(1.0).alias("v"))
+    first = r1.groupBy("annee", "station").agg(F.collect_list(F.struct(F.col("i").alias("candidat_id"), F.col("x").alias("share"))).alias("first"))
+    second = r2.groupBy("annee", "station").agg(F.collect_list(F.struct(F.col("j").alias("candidat_id"), F.col("y").alias("share"))).alias("second"))
+    return station_transfers(first.join(second, ["annee", "station"]))
+
+
+def station_transfers(stations: DataFrame) -> list[tuple]:
+    """Transfer shares per year from (annee, first, second): each station's (candidat_id, share) in both rounds.
+
+    The normal equations are sums over stations computed by Spark (one row per candidate pair
+    per year reaches the driver); the small solve runs on the driver.
+    """
+    def products(kind: str, others: str):
+        return F.flatten(F.transform("first", lambda a: F.transform(others, lambda b: F.struct(
+            F.lit(kind).alias("kind"), a["candidat_id"].alias("a"), b["candidat_id"].alias("b"), (a["share"] * b["share"]).alias("v")))))
+
+    zero = F.lit(0).cast("long")
+    n = F.array(F.struct(F.lit("n").alias("kind"), zero.alias("a"), zero.alias("b"), F.lit(1.0).alias("v")))
+    terms = stations.select("annee", F.inline(F.concat(products("xx", "first"), products("xy", "second"), n)))
     # One aggregation, one small result: every sum the solve needs, per year.
-    stats = xx.unionByName(xy).unionByName(n).groupBy("annee", "kind", "a", "b").agg(F.sum("v").alias("v")).collect()
+    stats = terms.groupBy("annee", "kind", "a", "b").agg(F.sum("v").alias("v")).collect()
     counts = {r.annee: int(r.v) for r in stats if r.kind == "n"}
     rows = []
     for year in sorted(counts):
@@ -75,13 +71,6 @@ def vote_transfer_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidate j is sum_i (round-1 share of i) * T[i, j]. T is solved by least
     squares from the normal equations; its inputs are sums over stations.
     """
-    p = pj.presidential(spark, tables_dir)
-    s = station_round_shares(p).persist()
-    r1 = s.where(F.col("num_tour") == 1).select("annee", "station", F.col("candidat_id").alias("i"),
-                                                 F.col("share").alias("x"))
-    r2 = s.where(F.col("num_tour") == 2).select("annee", "station", F.col("candidat_id").alias("j"),
-                                                 F.col("share").alias("y"))
-    rows = estimate_transfers(r1, r2)
-    s.unpersist()
+    rows = station_transfers(pj.station_rounds(pj.presidential(spark, tables_dir)))
     return spark.createDataFrame(rows, "annee int, from_candidat_id bigint, to_candidat_id bigint, "
                                        "transfer_share double, stations bigint")

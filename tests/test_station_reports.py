@@ -218,3 +218,14 @@ def test_turnout_quantiles_are_values_of_fitting_rank(spark, small):
             ranks = [i for i, x in enumerate(values, 1) if x == v]
             assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
     assert not turnout
+
+def dealt_out(frame, capsys) -> list[str]:
+    """What the rows of a query are dealt out by."""
+    capsys.readouterr()
+    frame.explain()
+    return [x.strip() for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in x]
+
+
+def test_shares_are_found_within_their_line(spark, small, capsys):
+    lines = presidential_jobs.line_shares(presidential_jobs.presidential(spark, small))
+    assert not [x for x in dealt_out(lines, capsys) if "line_no" in x.split("ENSURE")[0]]
