@@ -226,6 +226,13 @@ def dealt_out(frame, capsys) -> list[str]:
     return [x.strip() for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in x]
 
 
+def by_line(frame, capsys) -> list[str]:
+    return [x for x in dealt_out(frame, capsys) if "line_no" in x]
+
+
 def test_shares_are_found_within_their_line(spark, small, capsys):
-    lines = presidential_jobs.line_shares(presidential_jobs.presidential(spark, small))
-    assert not [x for x in dealt_out(lines, capsys) if "line_no" in x.split("ENSURE")[0]]
+    assert not by_line(presidential_jobs.line_shares(presidential_jobs.presidential(spark, small)), capsys)
+
+
+def test_winners_are_found_within_their_line(spark, small, capsys):
+    assert not by_line(presidential_jobs.station_winners(spark, small), capsys)
