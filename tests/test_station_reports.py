@@ -236,3 +236,7 @@ def test_shares_are_found_within_their_line(spark, small, capsys):
 
 def test_winners_are_found_within_their_line(spark, small, capsys):
     assert not by_line(presidential_jobs.station_winners(spark, small), capsys)
+
+
+def test_rounds_are_compared_by_station_only(spark, small, capsys):
+    assert not by_line(presidential_jobs.round_swing(spark, small), capsys)
