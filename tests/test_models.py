@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ballotflow.jobs.model_jobs import estimate_transfers
+from ballotflow.jobs.model_jobs import estimate_transfers, station_transfers
 
 
 def test_transfer_round_trip(spark):
@@ -20,3 +20,10 @@ def test_transfer_round_trip(spark):
         for j in range(2):
             assert abs(got[(i + 1, j + 10)] - truth[i, j]) < 1e-6
     assert {n for *_, n in rows} == {200}
+
+
+def test_transfers_from_stations_with_the_shares_of_both_rounds(spark):
+    shares = "array<struct<candidat_id:bigint,share:double>>"
+    stations = [(2030, [(1, x), (2, 1 - x)], [(8, x), (9, 1 - x)]) for x in (0.1, 0.4, 0.7)]  # made-up stations
+    rows = station_transfers(spark.createDataFrame(stations, f"annee int, first {shares}, second {shares}"))
+    assert {(i, j): round(share, 6) for _, i, j, share, _ in rows} == {(1, 8): 1, (1, 9): 0, (2, 8): 0, (2, 9): 1}
