@@ -240,3 +240,10 @@ def test_winners_are_found_within_their_line(spark, small, capsys):
 
 def test_rounds_are_compared_by_station_only(spark, small, capsys):
     assert not by_line(presidential_jobs.round_swing(spark, small), capsys)
+
+
+def test_versions_of_a_station_are_told_apart_by_checksum(spark, small, capsys):
+    keys = presidential_jobs.check_primary_key(spark, small)
+    capsys.readouterr()
+    keys.explain()
+    assert "sha2(" in capsys.readouterr().out
