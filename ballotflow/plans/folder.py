@@ -3,14 +3,20 @@
 A status row per file says whether it was cleaned ('ok'), skipped
 ('unsupported' legacy .xls, 'clash' when a stem arrives as both .csv and
 .xlsx) or failed ('error'). Cleaned files are written in one distributed job:
-each output's lines are brought to one task (a file is the unit, so no task
-holds more than one file's lines per output) and written in line order, the
-header first, as ``<out_dir>/out_name=<name>/file_key=<key>/part-*``. The key is a
+each output's lines are brought to one task and written in line order, the
+header first. The task puts each finished file in its place itself, so nothing
+is left to do on the driver for every file. Outputs stand at ``<out_dir>/out_name=<name>/file_key=<key>/part-0.txt``. The key is a
 hash of the source path, so files of one name from several folders stay apart.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +28,6 @@ from ballotflow.sources.landing import catalog_files, profiled_csv_files
 from ballotflow.sources.workbooks import workbook_rows, xlsx_files
 
 BOM = "\ufeff"
-WRITE_GROUPS = 4
 
 
 def file_key(path: Column | str) -> Column:
@@ -87,10 +92,42 @@ def clean_lines(land: Landing, status: DataFrame) -> DataFrame:
 
 
 def write_clean_files(lines: DataFrame, out_dir: str) -> None:
-    """Write each output as one UTF-8 file, header first, replacing only the outputs written."""
+    """Write each output as one UTF-8 file, header first, replacing only the outputs written.
+
+    A file gets its name once it is whole, so a stopped run leaves no partial outputs.
+    """
+    # What Spark escapes in folder names that hold column values.
+    special = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = fs.FileSystem.from_uri(out_dir)
+        at = stream = part = None
+        written = 0
+
+        def finish() -> None:
+            stream.close()
+            system.move(part, f"{part.rpartition('/')[0]}/part-0.txt")
+
+        for batch in batches:
+            for keys, texts in batch.groupby(["out_name", "file_key"], sort=False)["text"]:
+                if keys != at:
+                    if stream:
+                        finish()
+                    folder = f"{base.rstrip('/')}/out_name={special.sub(lambda c: f'%{ord(c[0]):02X}', keys[0])}/file_key={keys[1]}"
+                    system.create_dir(folder, recursive=True)
+                    at, part = keys, f"{folder}/.{uuid.uuid4().hex}"
+                    stream = system.open_output_stream(part)
+                    written += 1
+                stream.write("".join(f"{t}\n" for t in texts).encode())
+        if stream:
+            finish()
+        yield pd.DataFrame({"written": [written]})
+
+    system, base = fs.FileSystem.from_uri(out_dir)
+    system.create_dir(base, recursive=True)
     keys = ["out_name", "file_key"]
-    (lines.repartition(*keys).sortWithinPartitions(*keys, "seq").select(*keys, "text")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(out_dir))
+    ordered = lines.repartition(*keys).sortWithinPartitions(*keys, "seq").select(*keys, "text")
+    ordered.mapInPandas(write, "written long").agg(F.sum("written")).collect()
 
 
 def written_outputs(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -101,11 +138,10 @@ def written_outputs(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return listed.select(F.col("file_key").cast("string").alias("file_key")).distinct()
 
 
-def clean_folder(raw: DataFrame, out_dir: str, resume: bool = False, groups: int = WRITE_GROUPS) -> DataFrame:
+def clean_folder(raw: DataFrame, out_dir: str, resume: bool = False) -> DataFrame:
     """Clean every landing file into ``out_dir`` and return the status report.
 
-    Files are written in ``groups`` that are committed one after the other. A rerun
-    rewrites every ok output with identical content. With ``resume``, outputs already
+    A rerun rewrites every ok output with identical content. With ``resume``, outputs already
     written are left alone, so a stopped run goes on with the files that are missing.
     """
     spark = raw.sparkSession
@@ -116,7 +152,5 @@ def clean_folder(raw: DataFrame, out_dir: str, resume: bool = False, groups: int
     done = written_outputs(spark, out_dir) if resume else None
     if done is not None:
         missing = raw.join(done, file_key(raw["path"]) == done["file_key"], "left_anti")
-    for group in range(groups):
-        part = missing.where(F.pmod(F.xxhash64("path"), F.lit(groups)) == group)
-        write_clean_files(clean_lines(parse_landing(part), status), out_dir)
+    write_clean_files(clean_lines(parse_landing(missing), status), out_dir)
     return status
