@@ -45,3 +45,10 @@ def test_stream_totals_equal_batch_totals(spark, small):
         "annee", "num_tour", "candidat_id", "votes", "lines")
     stream = live_vote_totals_stream(spark, small)
     assert Counter(map(tuple, stream.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_numbering_does_not_parse_the_files_again(spark, small, capsys):
+    facts = municipal_jobs.municipal_results(spark, small)
+    capsys.readouterr()
+    facts.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
