@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ballotflow.jobs import dimension_jobs, presidential_jobs, source_jobs
+from ballotflow.plans import presidential
 from by_hand import (alias_index, candidates, kept_returns, kept_slates, loads, municipal_facts, nn, number, parties,
                      presidential_facts, presidential_labels, table)
 
@@ -247,3 +248,19 @@ def test_versions_of_a_station_are_told_apart_by_checksum(spark, small, capsys):
     capsys.readouterr()
     keys.explain()
     assert "sha2(" in capsys.readouterr().out
+
+
+def test_repeated_lines_are_found_by_checksum(spark, small, capsys):
+    found = dealt_out(presidential_jobs.station_winners(spark, small), capsys)
+    assert any("_sum" in x for x in found) and not any("geo_shape" in x for x in found)
+
+
+def test_repeated_lines_count_once(spark):
+    manifest = spark.createDataFrame([(1, "presidential", 2012, 1, "a.csv", "bureaux", None, ["bureaux", "x y"], ["bureaux", "x_y"])], (
+        "entry_id long, election string, year int, round int, file_name string, station_column string, count_prefix string, "
+        "header array<string>, columns array<string>"))
+    rows = [("a.csv", 4, "s", 0.0), ("a.csv", 3, " s", -0.0), ("a.csv", 3, " s", -0.0), ("a.csv", 5, None, 0.0), ("a.csv", 6, "s", None)]
+    returns = spark.createDataFrame(rows, "source_file string, line_no long, bureaux string, x_y double")
+    kept = presidential.kept_rows(returns, presidential.Layout(manifest, returns), spark)
+    assert sorted((r.line_no, r.copies, r.bureaux, str(r.x_y)) for r in kept.collect()) == [
+        (3, 3, "s", "0.0"), (5, 1, None, "0.0"), (6, 1, "s", "None")]
