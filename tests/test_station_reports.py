@@ -264,3 +264,8 @@ def test_repeated_lines_count_once(spark):
     kept = presidential.kept_rows(returns, presidential.Layout(manifest, returns), spark)
     assert sorted((r.line_no, r.copies, r.bureaux, str(r.x_y)) for r in kept.collect()) == [
         (3, 3, "s", "0.0"), (5, 1, None, "0.0"), (6, 1, "s", "None")]
+
+
+def test_rounds_carry_no_long_texts(spark, small, capsys):
+    found = dealt_out(presidential_jobs.round_swing(spark, small), capsys)
+    assert any("_sum" in x for x in found) and not any("geo_shape" in x for x in found)
