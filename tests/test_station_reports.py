@@ -269,3 +269,8 @@ def test_repeated_lines_count_once(spark):
 def test_rounds_carry_no_long_texts(spark, small, capsys):
     found = dealt_out(presidential_jobs.round_swing(spark, small), capsys)
     assert any("_sum" in x for x in found) and not any("geo_shape" in x for x in found)
+
+
+def test_stations_of_both_rounds_carry_no_long_texts(spark, small, capsys):
+    found = dealt_out(presidential_jobs.station_rounds(presidential_jobs.presidential(spark, small)), capsys)
+    assert any("_sum" in x for x in found) and not any("geo_shape" in x for x in found)
