@@ -39,9 +39,13 @@ def _stem(path: Column) -> Column:
     return F.regexp_replace(path, r"\.[^./]*$", "")
 
 
-def folder_status(raw: DataFrame, land: Landing | None = None) -> DataFrame:
-    """One status row per catalogued file, with its profile and line counts when ok."""
-    land = land or parse_landing(raw)
+def distinct_lines(land: Landing) -> DataFrame:
+    """Distinct cleaned lines of every parsed file, empty ones included, and how many lines each stands for."""
+    return dedup_rows(clean_records(land.records))
+
+
+def folder_status(raw: DataFrame, land: Landing, lines: DataFrame) -> DataFrame:
+    """One status row per catalogued file, with its profile and line counts when ok; ``lines`` are its ``distinct_lines``."""
     cat = catalog_files(raw)
     cat = cat.withColumn("_stem", _stem(F.col("path")))
     kinds = Window.partitionBy("_stem")
@@ -51,12 +55,10 @@ def folder_status(raw: DataFrame, land: Landing | None = None) -> DataFrame:
     prof = profiled_csv_files(raw).select("path", "charset", "has_nul", "delimiter")
     bad_books = workbook_rows(xlsx_files(raw)).where(F.col("error").isNotNull()).select(
         "path", F.lit(True).alias("_unreadable")).distinct()
-    cleaned = clean_records(land.records)
-    per_file = cleaned.groupBy("path").agg(F.count(F.lit(1)).alias("rows_read"))
-    kept = dedup_rows(cleaned.where(~is_empty_line())).groupBy("path").agg(F.count(F.lit(1)).alias("rows_written"))
+    per_file = lines.groupBy("path").agg(F.sum("copies").alias("rows_read"), F.count_if(~is_empty_line()).alias("rows_written"))
     files = land.files.select("path", F.size("header").alias("_cols"))
     j = (cat.join(prof, "path", "left").join(bad_books, "path", "left").join(files, "path", "left")
-         .join(per_file, "path", "left").join(kept, "path", "left"))
+         .join(per_file, "path", "left"))
     status = (F.when(F.col("extension") == "xls", F.lit("unsupported"))
               .when(F.col("_clash"), F.lit("clash"))
               .when((F.col("length") == 0) | F.coalesce(F.col("has_nul"), F.lit(False))
@@ -79,13 +81,13 @@ def csv_field(v: Column) -> Column:
             .otherwise(v))
 
 
-def clean_lines(land: Landing, status: DataFrame) -> DataFrame:
-    """(out_name, file_key, seq, text): the header line (seq 0, with a BOM) and kept lines of every ok file."""
+def clean_lines(land: Landing, lines: DataFrame, status: DataFrame) -> DataFrame:
+    """(out_name, file_key, seq, text): the header line (seq 0, with a BOM) and kept lines of every ok file in ``status``."""
     ok = status.where(F.col("status") == "ok").select("path", "out_name", file_key("path").alias("file_key"))
     files = named_files(land.files).join(ok, "path")
     header = files.select("out_name", "file_key", F.lit(0).cast("long").alias("seq"),
                           F.concat(F.lit(BOM), F.concat_ws(",", F.transform("names", csv_field))).alias("text"))
-    kept = dedup_rows(clean_records(land.records).where(~is_empty_line())).join(ok, "path")
+    kept = lines.where(~is_empty_line()).join(ok, "path")
     body = kept.select("out_name", "file_key", F.col("line").alias("seq"),
                        F.concat_ws(",", F.transform("values", csv_field)).alias("text"))
     return header.unionByName(body)
@@ -146,11 +148,14 @@ def clean_folder(raw: DataFrame, out_dir: str, resume: bool = False) -> DataFram
     """
     spark = raw.sparkSession
     report = scratch_dir(spark, "folder-status")
-    folder_status(raw).write.parquet(report)
-    status = spark.read.parquet(report)
-    missing = raw
+    land = parse_landing(raw)
+    # Read twice: for the counts, and to be written.
+    lines = distinct_lines(land).persist()
+    folder_status(raw, land, lines).write.parquet(report)
+    status = missing = spark.read.parquet(report)
     done = written_outputs(spark, out_dir) if resume else None
     if done is not None:
-        missing = raw.join(done, file_key(raw["path"]) == done["file_key"], "left_anti")
-    write_clean_files(clean_lines(parse_landing(missing), status), out_dir)
+        missing = status.join(done, file_key(status["path"]) == done["file_key"], "left_anti")
+    write_clean_files(clean_lines(land, lines, missing), out_dir)
+    lines.unpersist()
     return status

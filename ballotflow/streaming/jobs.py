@@ -138,18 +138,19 @@ def municipal_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- folder cleaning as files arrive -------------------------------------------------------------
 
-FORMATS = {"csv", "xlsx"}  # a stem that comes in both is ambiguous, and neither file counts
+FORMATS = ["csv", "xlsx"]  # a stem that comes in both is ambiguous, and neither file counts
+STEM = r"\.[^./]*$"  # what a path has after its stem
 
-
-def _format(path: str) -> str:
-    return path.rsplit(".", 1)[-1]
+# Groups of stems that share one piece of state. Python is called once for each group that a
+# batch brings files for, which takes far longer than looking at a file.
+STEM_GROUPS = 2048
 
 
 def arrivals(raw: DataFrame) -> DataFrame:
     """Each file of a landing stream once, with ``clash``: whether its stem has come in two formats.
 
     When the second format arrives, earlier files of the stem come again, without content. The
-    stream's state holds the paths seen of each stem, so no batch looks through earlier ones.
+    stream's state holds the paths seen of each group of stems, so no batch looks through earlier ones.
     """
     columns = ["path", "modificationTime", "length", "content", "clash"]
 
@@ -157,15 +158,20 @@ def arrivals(raw: DataFrame) -> DataFrame:
         seen = list(state.get[0]) if state.exists else []
         rows = pd.concat(list(batches)).drop_duplicates("path")
         rows = rows[~rows["path"].isin(seen)]
-        paths = [*seen, *rows["path"]]
-        state.update((paths,))
-        clash = len(FORMATS & set(map(_format, paths))) == 2
-        again = clash and len(FORMATS & set(map(_format, seen))) < 2
-        yield rows.assign(clash=[clash and _format(p) in FORMATS for p in rows["path"]])[columns]
-        yield pd.DataFrame([(p, None, None, None, True) for p in seen if again and _format(p) in FORMATS], columns=columns)
-
-    stem = F.regexp_replace("path", r"\.[^./]*$", "")
-    return raw.select(*columns[:-1], stem.alias("stem")).groupBy("stem").applyInPandasWithState(
+        state.update(([*seen, *rows["path"]],))
+        files = pd.DataFrame({"path": [*seen, *rows["path"]], "new": [False] * len(seen) + [True] * len(rows)}).astype({"path": object})
+        files["stem"] = files["path"].str.replace(STEM, "", regex=True)
+        formats = files["path"].str.rsplit(".", n=1).str[-1]
+        files = files.assign(format=formats.where(formats.isin(FORMATS)))
+        clash = files["format"].notna() & (files.groupby("stem")["format"].transform("nunique") == 2)
+        before = files[~files["new"]].groupby("stem")["format"].nunique()
+        again = files.loc[clash & ~files["new"] & (files["stem"].map(before) < 2), "path"]
+        yield rows.assign(clash=clash[files["new"]].to_numpy())[columns]
+        if len(again):
+            yield pd.DataFrame([(p, None, None, None, True) for p in again], columns=columns)
+
+    group = F.pmod(F.xxhash64(F.regexp_replace("path", STEM, "")), F.lit(STEM_GROUPS))
+    return raw.select(*columns[:-1], group.alias("stems")).groupBy("stems").applyInPandasWithState(
         arrive, "path string, modificationTime timestamp, length long, content binary, clash boolean",
         "paths array<string>", "append", "NoTimeout")
 
@@ -181,13 +187,16 @@ def clean_batch_writer(spark: SparkSession, out: str):
         batch = batch.persist()
         arrived = batch.where(F.col("content").isNotNull())
         land = parse_landing(arrived.drop("clash"))
-        new = folder.folder_status(arrived.drop("clash"), land).join(arrived.select("path", "clash"), "path")
+        # Read twice: for the counts, and to be written.
+        lines = folder.distinct_lines(land).persist()
+        new = folder.folder_status(arrived.drop("clash"), land, lines).join(arrived.select("path", "clash"), "path")
         counts = [F.when(~F.col("clash"), F.col(c)).alias(c) for c in ("columns", "rows_read", "rows_written")]
         new.select("path", "out_name", F.when(F.col("clash"), "clash").otherwise(F.col("status")).alias("status"), "charset", "delimiter",
                    *counts).write.mode("overwrite").parquet(_batch_path(status_root, batch_id))
         batch.where(F.col("content").isNull()).select("path").write.mode("overwrite").parquet(
             _batch_path(os.path.join(out, "withdrawn"), batch_id))
-        folder.write_clean_files(folder.clean_lines(land, spark.read.parquet(_batch_path(status_root, batch_id))), files_dir)
+        folder.write_clean_files(folder.clean_lines(land, lines, spark.read.parquet(_batch_path(status_root, batch_id))), files_dir)
+        lines.unpersist()
         batch.unpersist()
 
     return write

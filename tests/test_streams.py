@@ -66,3 +66,22 @@ def test_clean_stream_in_batches_equals_folder_cleaning(spark, small, scratch):
     assert log.count() == got.count()  # each file was logged once, by the batch that brought it
     want = warehouse_jobs.clean_folder_to(spark, small, os.path.join(scratch, "batch-out"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_stems_share_state_in_groups_of_bounded_number(spark, scratch):
+    """More stems than groups: each file comes once, and earlier files of a clashing stem come again."""
+    def deliver(extension: str, stems: range) -> None:
+        names = [(f"file:/landing/{i % 7}/f{i}.{extension}", bytes(1)) for i in stems]
+        spark.createDataFrame(names, "path string, content binary").selectExpr(
+            "path", "timestamp_seconds(0) AS modificationTime", "1L AS length", "content").write.mode("append").parquet(f"{scratch}/raw_files.parquet")
+        stream = streams.arrivals(streams.stream_table(spark, scratch, "raw_files")).writeStream
+        stream.foreachBatch(lambda batch, i: batch.write.mode("append").parquet(f"{scratch}/out")).option(
+            "checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+    deliver("csv", range(3000))
+    deliver("xlsx", range(2990, 3010))
+    got = Counter((r.path.rsplit("/f", 1)[1], r.content is None, r.clash) for r in spark.read.parquet(f"{scratch}/out").collect())
+    want = [(f"{i}.csv", False, False) for i in range(3000)] + [(f"{i}.xlsx", False, i < 3000) for i in range(2990, 3010)]
+    assert got == Counter(want + [(f"{i}.csv", True, True) for i in range(2990, 3000)])
+    state = spark.read.format("statestore").load(f"{scratch}/checkpoint")
+    assert 0 < state.count() <= streams.STEM_GROUPS
