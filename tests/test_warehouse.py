@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from ballotflow.jobs import warehouse_jobs
+from ballotflow.jobs import municipal_jobs, presidential_jobs, warehouse_jobs
 from ballotflow.plans import folder
 from ballotflow.plans import warehouse as wh
 
@@ -51,3 +51,12 @@ def test_tasks_put_cleaned_files_in_their_place(spark, scratch):
         assert [f for _, _, files in os.walk(out) for f in files if not f.endswith(".crc")] == ["part-0.txt"] * 2
         assert sorted((r.out_name, r.file_key, r.value) for r in spark.read.text(out, wholetext=True).collect()) == [
             (name, "k1", "head\nx\n"), ("b.csv", "k2", "\n")]
+
+
+def test_a_load_reads_its_sources_once(spark, small, scratch, monkeypatch):
+    calls = []
+    for module, name in ((municipal_jobs, "municipal"), (presidential_jobs, "presidential")):
+        read = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, read=read, name=name: calls.append(name) or read(*args))
+    warehouse_jobs.load_warehouse_to(spark, small, os.path.join(scratch, "wh"))
+    assert sorted(calls) == ["municipal", "presidential"]
