@@ -60,3 +60,13 @@ def test_a_load_reads_its_sources_once(spark, small, scratch, monkeypatch):
         monkeypatch.setattr(module, name, lambda *args, read=read, name=name: calls.append(name) or read(*args))
     warehouse_jobs.load_warehouse_to(spark, small, os.path.join(scratch, "wh"))
     assert sorted(calls) == ["municipal", "presidential"]
+
+
+def test_tables_are_the_same_if_rows_and_their_numbers_are(spark):
+    def rows(*values):
+        return spark.createDataFrame([(v, "x") for v in values], "id long, name string")
+
+    assert wh.same_rows(rows(1, 2, None, None), rows(None, 2, None, 1))
+    assert not wh.same_rows(rows(1, 2, 2), rows(1, 1, 2))
+    assert not wh.same_rows(rows(1, 2), rows(1, 2, 2))
+    assert not wh.same_rows(rows(1), rows(1, None))
