@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ballotflow.jobs import municipal_jobs as mj
 from ballotflow.jobs import presidential_jobs as pj
-from ballotflow.jobs.common import read_table
+from ballotflow.jobs.common import read_table, stored
 from ballotflow.jobs.source_jobs import candidate_blocs
-from ballotflow.operators.lineage import cut_lineage
 from ballotflow.plans import forecast
 from ballotflow.plans import indicators as ind
 from ballotflow.plans import municipal as mun
@@ -34,18 +33,23 @@ def annual_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.indicator_annual(ind.indicator_panel(read_table(spark, tables_dir, "unemployment_wide"), series))
 
 
-def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_round_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bloc shares of all first rounds, added up once for the several steps that read them."""
+    return stored(station_bloc_shares(spark, tables_dir).where(F.col("num_tour") == 1), "bloc-shares")
+
+
+def forecast_features(spark: SparkSession, tables_dir: str, shares: DataFrame | None = None) -> DataFrame:
     """Each station's bloc shares beside its previous ones, its commune's municipal vote and its zone's indicators."""
     manifest = read_table(spark, tables_dir, "file_manifest")
     years = manifest.where(F.col("election") == "municipal").select("year").distinct().collect()
     return forecast.forecast_features(
-        station_bloc_shares(spark, tables_dir), municipal_bloc_votes(spark, tables_dir).where(F.col("num_tour") == 1),
+        shares or first_round_shares(spark, tables_dir), municipal_bloc_votes(spark, tables_dir).where(F.col("num_tour") == 1),
         [r.year for r in years], annual_indicators(spark, tables_dir), read_table(spark, tables_dir, "commune_zones"))
 
 
 def bloc_share_forecast(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Expected bloc shares of every station at the first round of ``year``, by default the next election."""
-    features = cut_lineage(forecast_features(spark, tables_dir))
+    features = stored(forecast_features(spark, tables_dir), "forecast-features")
     if year is None:
         year = features.agg(F.max("annee")).first()[0] or 0
     return forecast.forecast_shares(features, year)
@@ -53,19 +57,20 @@ def bloc_share_forecast(spark: SparkSession, tables_dir: str, year: int | None =
 
 def zone_forecast(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Expected bloc shares and the leading bloc of every employment zone at the first round of ``year``, by default the next election."""
-    features = cut_lineage(forecast_features(spark, tables_dir))
+    shares = first_round_shares(spark, tables_dir)
+    features = stored(forecast_features(spark, tables_dir, shares), "forecast-features")
     if year is None:
         year = features.agg(F.max("annee")).first()[0] or 0
     returns = pj.presidential(spark, tables_dir)
     ballots = returns.kept().select("source_file", "line_no", returns.layout.field_value("exprimes", "double").alias("exprimes"))
-    weights = forecast.ballots_of_stations(station_bloc_shares(spark, tables_dir), ballots, year - forecast.TERM)
+    weights = forecast.ballots_of_stations(shares, ballots, year - forecast.TERM)
     return forecast.zone_forecast(forecast.forecast_shares(features, year), forecast.forecast_shares(features, year - forecast.TERM),
                                   weights, read_table(spark, tables_dir, "commune_zones"))
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
     """Errors per bloc of forecasting the election of ``year`` from earlier ones, and of repeating the result before it."""
-    return forecast.backtest(cut_lineage(forecast_features(spark, tables_dir)), year)
+    return forecast.backtest(stored(forecast_features(spark, tables_dir), "forecast-features"), year)
 
 
 def indicator_bloc_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:

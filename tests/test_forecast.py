@@ -224,3 +224,8 @@ def test_vote_vs_indicators(spark, small):
     want = [(*poll, bloc, n, n / sum(found.values()), *values.get(("Valdorne", poll[1]), [None] * 4))
             for poll, found in votes.items() for bloc, n in found.items()]
     assert want and same([tuple(r) for r in source_jobs.vote_vs_indicators(spark, small).collect()], want)
+
+
+def test_features_read_bloc_shares_that_were_added_up_once(spark, small):
+    files = forecast_jobs.forecast_features(spark, small).inputFiles()
+    assert any("/bloc-shares-" in f for f in files) and not any("presidential_returns" in f for f in files)
