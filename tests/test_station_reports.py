@@ -274,3 +274,24 @@ def test_rounds_carry_no_long_texts(spark, small, capsys):
 def test_stations_of_both_rounds_carry_no_long_texts(spark, small, capsys):
     found = dealt_out(presidential_jobs.station_rounds(presidential_jobs.presidential(spark, small)), capsys)
     assert any("_sum" in x for x in found) and not any("geo_shape" in x for x in found)
+
+
+def test_tasks_that_compare_rounds_grow_in_number_with_the_table(spark, small, capsys):
+    p = presidential_jobs.presidential(spark, small)
+    found = [x for x in dealt_out(presidential_jobs.round_swing(spark, small), capsys) if "(station" in x]
+    assert len(found) == 1 and f", {p.grouping_tasks()}), REPARTITION_BY_NUM" in found[0]
+
+
+def test_rounds_of_a_station_in_several_sources(spark):
+    fields = ["bureaux", "exprimes", "x"]
+    manifest = spark.createDataFrame([(i, "presidential", year, n, f"{i}.csv", "bureaux", None, fields, fields) for i, year, n in (
+        (1, 2012, 1), (2, 2012, 2), (3, 2012, 1), (4, 2017, 1), (5, 2017, 3))], (
+        "entry_id long, election string, year int, round int, file_name string, station_column string, count_prefix string, "
+        "header array<string>, columns array<string>"))
+    rows = [("1.csv", 2, "a", 4.0, 1.0), ("1.csv", 3, "a", 4.0, 2.0), ("2.csv", 3, "a", 4.0, 3.0), ("2.csv", 2, "a", 4.0, 4.0), ("3.csv", 9, "a", 8.0, 1.0),
+            ("1.csv", 4, "b", 4.0, 1.0), ("2.csv", 4, "b", 0.0, 1.0), ("2.csv", 5, "b", 4.0, 1.0), ("4.csv", 2, "a", 4.0, 1.0), ("5.csv", 2, "a", 4.0, 1.0)]
+    returns = spark.createDataFrame(rows, "source_file string, line_no long, bureaux string, exprimes double, x double")
+    index = spark.createDataFrame([("X", 7)], "key string, candidat_id long")
+    p = presidential.presidential_inputs(spark, returns, manifest, index, spark.createDataFrame([(7, "X", "Y")], "id long, nom string, prenom string"))
+    got = [(r.annee, r.station, sorted(tuple(s) for s in r["first"]), [tuple(s) for s in r.second]) for r in presidential_jobs.station_rounds(p).collect()]
+    assert got == [(2012, "a", [(7, 0.125), (7, 0.25)], [(7, 1.0)])]
