@@ -295,3 +295,10 @@ def test_rounds_of_a_station_in_several_sources(spark):
     p = presidential.presidential_inputs(spark, returns, manifest, index, spark.createDataFrame([(7, "X", "Y")], "id long, nom string, prenom string"))
     got = [(r.annee, r.station, sorted(tuple(s) for s in r["first"]), [tuple(s) for s in r.second]) for r in presidential_jobs.station_rounds(p).collect()]
     assert got == [(2012, "a", [(7, 0.125), (7, 0.25)], [(7, 1.0)])]
+
+
+def test_repeated_lines_are_held_without_copies_of_their_counts(spark, small, capsys):
+    rounds = presidential_jobs.station_rounds(presidential_jobs.presidential(spark, small))
+    capsys.readouterr()
+    rounds.explain()
+    assert "first(exprimes" not in capsys.readouterr().out
