@@ -8,7 +8,7 @@ from statistics import median
 
 import pytest
 
-from ballotflow.jobs.presidential_jobs import station_outliers
+from ballotflow.jobs.presidential_jobs import presidential, station_measures, station_outliers
 from ballotflow.operators.medians import exact_medians
 from by_hand import alias_index, kept_returns, loads, presidential_labels
 
@@ -65,3 +65,10 @@ def test_station_outliers(spark, small, sorted_values):
     got = [tuple(r) for r in station_outliers(spark, small, sorted_values=sorted_values).collect()]
     want = outliers(small)
     assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_turnout_and_shares_take_one_pass_over_the_returns(spark, small, capsys):
+    measures = station_measures(presidential(spark, small))
+    capsys.readouterr()
+    measures.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
