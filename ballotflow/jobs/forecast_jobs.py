@@ -16,7 +16,7 @@ from ballotflow.plans import municipal as mun
 
 def station_bloc_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes and share per political bloc on every presidential station line."""
-    return forecast.station_bloc_shares(pj.presidential(spark, tables_dir).loaded_cells(), candidate_blocs(spark, tables_dir))
+    return forecast.station_bloc_shares(pj.presidential(spark, tables_dir).bloc_votes(candidate_blocs(spark, tables_dir)))
 
 
 def municipal_bloc_votes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,17 +24,17 @@ def commune_of_station(station: Column) -> Column:
     return F.substring_index(station, "_", 1)
 
 
-def station_bloc_shares(cells: DataFrame, blocs: DataFrame) -> DataFrame:
-    """Votes and share of each bloc on every station line; ``cells`` are the loaded cells of the presidential sources.
+def station_bloc_shares(lines: DataFrame) -> DataFrame:
+    """Votes and share of each bloc on every station line; ``lines`` have ``votes``, an array of bloc and votes.
 
-    A line stays in one task from the first sum on, so both sums take one shuffle.
+    All votes of a line stand in one row, so they are added up there and are never dealt out.
     """
-    line = ["source_file", "line_no", "station", "annee", "num_tour"]
-    votes = cells.join(blocs, "candidat_id", "left").repartition("source_file", "line_no").groupBy(*line, "bloc").agg(
-        F.coalesce(F.sum("nb_voix"), F.lit(0)).cast("long").alias("votes"))
-    total = F.sum("votes").over(Window.partitionBy("source_file", "line_no"))
-    return votes.select("source_file", "line_no", "station", F.col("annee").cast("int"), F.col("num_tour").cast("int"), "bloc",
-                        "votes", safe_ratio("votes", total).alias("share"))
+    line = ["source_file", "line_no", "station", F.col("annee").cast("int"), F.col("num_tour").cast("int")]
+    counted = lines.withColumn("votes", F.transform("votes", lambda v: F.struct(
+        v["bloc"].alias("bloc"), F.coalesce(v["votes"], F.lit(0.0)).cast("long").alias("votes"))))
+    total = F.aggregate("votes", F.lit(0).cast("long"), lambda t, v: t + v["votes"])
+    each = counted.select(*line, total.alias("_total"), F.inline("votes"))
+    return each.withColumn("share", safe_ratio("votes", "_total")).drop("_total")
 
 
 def commune_bloc_shares(votes: DataFrame) -> DataFrame:

@@ -229,3 +229,10 @@ def test_vote_vs_indicators(spark, small):
 def test_features_read_bloc_shares_that_were_added_up_once(spark, small):
     files = forecast_jobs.forecast_features(spark, small).inputFiles()
     assert any("/bloc-shares-" in f for f in files) and not any("presidential_returns" in f for f in files)
+
+
+def test_blocs_are_added_up_within_their_line(spark, small, capsys):
+    shares = forecast_jobs.station_bloc_shares(spark, small)
+    capsys.readouterr()
+    shares.explain()
+    assert "hashpartitioning(source_file" not in capsys.readouterr().out
