@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotflow.plans import file_loads
 from ballotflow.sources.folder import land_new_files
@@ -93,3 +94,13 @@ def test_a_republished_file_replaces_its_own_facts_only(spark, scratch, delivery
 def test_reading_before_the_first_load(spark, scratch):
     with pytest.raises(FileNotFoundError):
         file_loads.read_facts(spark, scratch)
+
+
+def test_only_changed_files_are_read_again(spark, scratch, delivery):
+    manifest, slates, raw = delivery
+    a, b, longer = "1 - X;9;9;9;0;9;0;4;5\n", "1 - Y;9;9;9;0;9;0;1;8\n", "1 - X;9;9;9;0;9;0;3;6\n2 - Z;9;9;9;0;9;0;2;7\n"
+    file_loads.load_changed_files(spark, scratch, raw(1, a=a, b=b), manifest, slates)
+    unread = F.raise_error(F.concat(F.lit("read again: "), "path")).cast("binary")
+    delivered = raw(2, a=longer).unionByName(raw(1, b=b).withColumn("content", unread))
+    changed = file_loads.changed_files(delivered, manifest, file_loads.load_record(spark, scratch))
+    assert [r.entry_id for r in changed.collect()] == [1]
