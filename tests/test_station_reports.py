@@ -302,3 +302,25 @@ def test_repeated_lines_are_held_without_copies_of_their_counts(spark, small, ca
     capsys.readouterr()
     rounds.explain()
     assert "first(exprimes" not in capsys.readouterr().out
+
+
+def test_votes_of_each_source_come_from_its_own_columns(spark):
+    manifest = spark.createDataFrame(
+        [(i, "presidential", year, round, f"{i}.csv", "bureaux", None, ["bureaux", *c], ["bureaux", *c])
+         for i, (year, round, c) in enumerate([(2012, 1, ["a", "b"]), (2012, 2, ["a"]), (2017, 1, ["b", "c"])], 1)], (
+            "entry_id long, election string, year int, round int, file_name string, station_column string, count_prefix string, "
+            "header array<string>, columns array<string>"))
+    rows = [("1.csv", 1, "s", 1.0, 2.0, 9.0), ("1.csv", 2, "s", 1.0, 2.0, None), ("2.csv", 1, "s", 4.0, None, None), ("3.csv", 1, "t", 5.0, 6.0, 7.0)]
+    returns = spark.createDataFrame(rows, "source_file string, line_no long, bureaux string, a double, b double, c double")
+    index = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "key string, candidat_id long")
+    names = spark.createDataFrame([(i, "n", "p") for i in (1, 2, 3)], "id long, nom string, prenom string")
+    blocs = spark.createDataFrame([(1, "left"), (2, "right"), (3, "right")], "candidat_id long, bloc string")
+    inputs = presidential.presidential_inputs(spark, returns, manifest, index, names)
+
+    def votes(found):
+        return sorted((r.entry_id, r.annee, r.num_tour, r.line_no, r.station, sorted(map(tuple, r.votes))) for r in found.bloc_votes(blocs).collect())
+
+    first = [(1, 2012, 1, 1, "s", [("left", 1.0), ("right", 2.0)]), (3, 2017, 1, 1, "t", [("right", 13.0)])]
+    assert votes(inputs.of_round(1)) == first
+    assert votes(inputs) == sorted([*first, (2, 2012, 2, 1, "s", [("left", 4.0)])])
+    assert [{"a", "b", "c"} & set(p.kept().columns) for p in inputs.by_source()] == [{"a", "b"}, {"a"}, {"b", "c"}]
