@@ -35,7 +35,8 @@ def annual_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_round_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bloc shares of all first rounds, added up once for the several steps that read them."""
-    return stored(station_bloc_shares(spark, tables_dir).where(F.col("num_tour") == 1), "bloc-shares")
+    votes = pj.presidential(spark, tables_dir).of_round(1).bloc_votes(candidate_blocs(spark, tables_dir))
+    return stored(forecast.station_bloc_shares(votes), "bloc-shares")
 
 
 def forecast_features(spark: SparkSession, tables_dir: str, shares: DataFrame | None = None) -> DataFrame:
