@@ -4,6 +4,9 @@ import datetime
 import io
 import zipfile
 
+import pandas as pd
+
+from ballotflow.sources import workbooks
 from ballotflow.sources.workbooks import read_workbooks, unreadable_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -37,3 +40,12 @@ def test_cells_header_and_unreadable(spark):
     assert got == [(1, 1, "Bureaux", "00001 - ECOLE"), (1, 2, None, "12.0"), (1, 3, "Liste", "x"),
                    (3, 4, None, "45000")]
     assert [r.path for r in unreadable_workbooks(raw).collect()] == ["file:/l/bad.xlsx"]
+
+
+def test_rows_of_many_workbooks_come_in_pieces():
+    book = _xlsx("".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c><c r="CV{r}"><v>1</v></c></row>' for r in range(1, 302)), [])
+    batch = pd.DataFrame({"path": [f"{i}.xlsx" for i in range(12)], "content": [book] * 12})
+    pieces = list(workbooks._read_batches(iter([batch])))
+    rows = pd.concat(pieces)
+    assert list(zip(rows["path"], rows["row"])) == [(f"{i}.xlsx", r) for i in range(12) for r in range(1, 301)]
+    assert max(map(len, pieces)) <= 1000  # of 3600 rows with 200 cells each, headers included
